@@ -59,7 +59,7 @@ def utf16_length(col: Column) -> Column:
 STRING_HASH_CODE_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION string_hash_code(s STRING, factor BIGINT)
 RETURNS INT
-RETURN CASE WHEN s IS NULL THEN NULL ELSE aggregate(
+RETURN CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN 0 ELSE aggregate(
   transform(
     sequence(1, octet_length(encode(s, 'UTF-16BE')), 2),
     i -> CAST(conv(hex(substring(encode(s, 'UTF-16BE'), i, 2)), 16, 10) AS BIGINT)),
