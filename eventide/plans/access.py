@@ -38,7 +38,7 @@ access_split AS (
          CASE WHEN value = '' THEN [''] ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS f
   FROM access_log_lines),
 access_parsed AS (
-  SELECT line_no, f,
+  SELECT line_no, f, value,
          CASE WHEN len(f) >= 7 AND regexp_matches(f[4], '^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$')
               THEN try_strptime(f[4] || ' +0000', '%d/%m/%Y:%H:%M:%S %z') END AS ts
   FROM access_split),
@@ -48,7 +48,12 @@ access_ok AS (
 
 ACCESS_LOG_INGEST_SQL = (
     "WITH " + ACCESS_PARSED_CTE + """
-SELECT p.line_no, o.ip, o.user_id, o.ts, o.method, o.url, o.line_no IS NOT NULL AS is_valid
+SELECT p.line_no, o.ip, o.user_id, o.ts, o.method, o.url, o.line_no IS NOT NULL AS is_valid,
+       CASE WHEN p.value = '' THEN 'empty line'
+            WHEN len(p.f) < 7 THEN 'fewer than seven fields'
+            WHEN NOT regexp_matches(p.f[4], '^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+              THEN 'time does not match dd/MM/yyyy:HH:mm:ss'
+            WHEN p.ts IS NULL THEN 'time is not a real date and time' END AS error
 FROM access_parsed p LEFT JOIN access_ok o USING (line_no)
 """
 )

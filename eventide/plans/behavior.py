@@ -123,7 +123,7 @@ behavior_split AS (
 behavior_parsed AS (
   SELECT line_no, f, value,
          (value <> '' AND len(f) >= 5 AND regexp_matches(f[5], '^[+-]?[0-9]+$')
-          AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL) AS is_valid
+          AND abs(TRY_CAST(f[5] AS BIGINT)) <= 9223372036854) AS is_valid
   FROM behavior_split),
 behavior_ok AS (
   SELECT line_no, f[1] AS user_id, f[2] AS item_id, f[3] AS category_id, f[4] AS behavior,
@@ -134,7 +134,12 @@ page_views AS (SELECT line_no, user_id, item_id, secs FROM behavior_ok WHERE beh
 
 BEHAVIOR_INGEST_SQL = (
     "WITH " + BEHAVIOR_PARSED_CTE + """
-SELECT p.line_no, o.user_id, o.item_id, o.category_id, o.behavior, to_timestamp(o.secs) AS ts, p.is_valid
+SELECT p.line_no, o.user_id, o.item_id, o.category_id, o.behavior, to_timestamp(o.secs) AS ts, p.is_valid,
+       CASE WHEN p.value = '' THEN 'empty line'
+            WHEN len(p.f) < 5 THEN 'fewer than five fields'
+            WHEN NOT regexp_matches(p.f[5], '^[+-]?[0-9]+$') THEN 'time is not a decimal integer'
+            WHEN TRY_CAST(p.f[5] AS BIGINT) IS NULL THEN 'time outside bigint'
+            WHEN abs(TRY_CAST(p.f[5] AS BIGINT)) > 9223372036854 THEN 'time outside timestamp range' END AS error
 FROM behavior_parsed p LEFT JOIN behavior_ok o USING (line_no)
 """
 )

@@ -190,8 +190,8 @@ keyed_split AS (
          CASE WHEN value = '' THEN [''] ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS f
   FROM keyed_time_lines),
 keyed_parsed AS (
-  SELECT line_no, feed, f,
-         (len(f) >= 2 AND regexp_matches(f[2], '^[+-]?[0-9]+$') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL) AS is_valid
+  SELECT line_no, feed, f, value,
+         (len(f) >= 2 AND regexp_matches(f[2], '^[+-]?[0-9]+$') AND abs(TRY_CAST(f[2] AS BIGINT)) <= 9223372036854) AS is_valid
   FROM keyed_split),
 keyed_ok AS (
   SELECT line_no, feed, f[1] AS key, to_timestamp(TRY_CAST(f[2] AS BIGINT)) AS ts FROM keyed_parsed WHERE is_valid),
@@ -202,7 +202,13 @@ keyed_wm AS (
 
 KEYED_TIMES_INGEST_SQL = (
     "WITH " + KEYED_PARSED_CTE + """
-SELECT p.line_no, p.feed, o.key, o.ts, p.is_valid FROM keyed_parsed p LEFT JOIN keyed_ok o USING (line_no)
+SELECT p.line_no, p.feed, o.key, o.ts, p.is_valid,
+       CASE WHEN p.value = '' THEN 'empty line'
+            WHEN len(p.f) < 2 THEN 'missing time'
+            WHEN NOT regexp_matches(p.f[2], '^[+-]?[0-9]+$') THEN 'time is not a decimal integer'
+            WHEN TRY_CAST(p.f[2] AS BIGINT) IS NULL THEN 'time outside bigint'
+            WHEN abs(TRY_CAST(p.f[2] AS BIGINT)) > 9223372036854 THEN 'time outside timestamp range' END AS error
+FROM keyed_parsed p LEFT JOIN keyed_ok o USING (line_no)
 """
 )
 

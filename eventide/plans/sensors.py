@@ -245,3 +245,23 @@ r AS (
   FROM sensor_readings r)
 SELECT seq, sensor_id, ts, temp FROM r WHERE last_kind = 0
 """
+
+
+def proctime_window_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per key over 10 s tumbling and 10 s/5 s hopping windows of processing time.
+
+    Processing time is the wall-clock instant a row is handled: one instant for a
+    batch query, one per micro-batch for a stream.
+    """
+    handled = df.select(*keys, F.current_timestamp().alias("pt"))
+    tumbling = handled.groupBy(*keys, F.window("pt", "10 seconds").alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
+    hopping = handled.groupBy(*keys, F.window("pt", "10 seconds", "5 seconds").alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
+    cols = [*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"]
+    return tumbling.select(F.lit("tumble").alias("window_kind"), *cols).unionByName(
+        hopping.select(F.lit("hop").alias("window_kind"), *cols)
+    )
+
+
+def proctime_tumble_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor over tumbling and hopping windows of processing time."""
+    return proctime_window_counts(readings(spark, data_dir).select("sensor_id"), ["sensor_id"])
