@@ -100,9 +100,15 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return raw.select(F.monotonically_increasing_id().alias("line_no"), F.col("value"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of ``data_dir`` as a streaming source: files are consumed as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+def stream_table(
+    spark: SparkSession, path: str, name: str, glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Parquet files of table ``name`` under ``path`` as a streaming source, consumed as they appear.
+
+    ``glob`` selects file names (default ``<name>.parquet``).  Files are consumed
+    in arrival order, one micro-batch per ``max_files_per_trigger`` files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
