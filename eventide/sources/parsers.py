@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.strings import MAX_EPOCH_SECONDS, split_fields, strict_bigint
+from eventide.functions.strings import MAX_EPOCH_SECONDS, strict_bigint
 
 # Declared layout of a user-behaviour CSV line: four text fields and epoch seconds.
 BEHAVIOR_SCHEMA = T.StructType(
@@ -42,15 +42,23 @@ def _epoch_seconds(field: Column) -> tuple[Column, Column]:
     return secs, reason
 
 
-def _finish(line_no: Column, fields: dict[str, Column], error: Column, extra: dict[str, Column] | None = None) -> list[Column]:
-    cols = [line_no.alias("line_no")]
-    for name, c in (extra or {}).items():
-        cols.append(c.alias(name))
-    for name, c in fields.items():
-        cols.append(F.when(error.isNull(), c).alias(name))
-    cols.append(error.isNull().alias("is_valid"))
-    cols.append(error.alias("error"))
-    return cols
+def _finish(lines: DataFrame, fields: dict[str, Column], error: Column, extra: list[str] | None = None) -> DataFrame:
+    """Select line_no, extra columns, the fields (NULL when rejected), is_valid and error.
+
+    Fields and reason are computed in one projection, where shared pieces such as
+    the split are evaluated once per line.  The rows then pass through a
+    one-row generator, so filters on the parsed columns (``is_valid``, a field)
+    stay above it instead of being rewritten into repeated parsing of the line.
+    """
+    staged = lines.select("line_no", *(extra or []), *[c.alias(f"__f_{n}") for n, c in fields.items()], error.alias("error"))
+    cols = [F.col("line_no"), *[F.col(c) for c in extra or []]]
+    cols += [F.when(F.col("error").isNull(), F.col(f"__f_{n}")).alias(n) for n in fields]
+    cols += [F.col("error").isNull().alias("is_valid"), F.col("error")]
+    return staged.select(F.inline(F.array(F.struct(*cols))))
+
+
+def _only_separators(col: Column, sep: str) -> Column:
+    return col.rlike("^(?:\\Q" + sep + "\\E)*\\z")
 
 
 def parse_behavior(lines: DataFrame) -> DataFrame:
@@ -58,15 +66,22 @@ def parse_behavior(lines: DataFrame) -> DataFrame:
 
     Fields split on ','; empty fields at the end are dropped; at least five must
     remain; the fifth must be a decimal integer; later fields are ignored.  Text
-    fields are kept exactly as written.
+    fields are kept exactly as written.  One bounded split per line: the fifth
+    field decides validity, so fields after it need not be split.
     """
-    f = split_fields(F.col("value"), ",")
-    n = F.size(f)
-    secs, time_reason = _epoch_seconds(F.get(f, 4))
-    error = F.when(F.col("value") == "", F.lit("empty line")).when(n < 5, F.lit("fewer than five fields")).otherwise(time_reason)
-    fields = {name: F.get(f, i) for i, name in enumerate(BEHAVIOR_SCHEMA.fieldNames()[:4])}
-    fields["ts"] = F.timestamp_seconds(F.when(error.isNull(), secs))
-    return lines.select(*_finish(F.col("line_no"), fields, error))
+    parts = F.split(F.col("value"), ",", 6)
+    n = F.size(parts)
+    time_field = F.get(parts, 4)
+    secs, time_reason = _epoch_seconds(time_field)
+    rest_empty = (n == 5) | _only_separators(F.get(parts, 5), ",")
+    error = (
+        F.when(F.col("value") == "", F.lit("empty line"))
+        .when((n < 5) | ((time_field == "") & rest_empty), F.lit("fewer than five fields"))
+        .otherwise(time_reason)
+    )
+    fields = {name: F.get(parts, i) for i, name in enumerate(BEHAVIOR_SCHEMA.fieldNames()[:4])}
+    fields["ts"] = F.timestamp_seconds(F.when(time_reason.isNull(), secs))
+    return _finish(lines, fields, error)
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
@@ -76,24 +91,27 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     empty fields at the end are dropped; seven are needed.  The time must match
     the pattern exactly and be a real date and time; it is read as UTC.
     """
-    f = split_fields(F.col("value"), " ")
-    n = F.size(f)
-    raw_time = F.get(f, ACCESS_LOG_FIELDS["time"])
+    parts = F.split(F.col("value"), " ", 8)
+    n = F.size(parts)
+    url = F.get(parts, ACCESS_LOG_FIELDS["url"])
+    seven = (n >= 7) & ((url != "") | ((n == 8) & ~_only_separators(F.get(parts, 7), " ")))
+    raw_time = F.get(parts, ACCESS_LOG_FIELDS["time"])
+    shaped = raw_time.rlike(ACCESS_LOG_TIME_SHAPE)
     ts = F.try_to_timestamp(F.concat(raw_time, F.lit(" +0000")), F.lit(ACCESS_LOG_TIME_PATTERN + " xx"))
     error = (
         F.when(F.col("value") == "", F.lit("empty line"))
-        .when(n < 7, F.lit("fewer than seven fields"))
-        .when(~raw_time.rlike(ACCESS_LOG_TIME_SHAPE), F.lit("time does not match dd/MM/yyyy:HH:mm:ss"))
+        .when(~seven, F.lit("fewer than seven fields"))
+        .when(~shaped, F.lit("time does not match dd/MM/yyyy:HH:mm:ss"))
         .when(ts.isNull(), F.lit("time is not a real date and time"))
     )
     fields = {
-        "ip": F.get(f, ACCESS_LOG_FIELDS["ip"]),
-        "user_id": F.get(f, ACCESS_LOG_FIELDS["user_id"]),
-        "ts": ts,
-        "method": F.get(f, ACCESS_LOG_FIELDS["method"]),
-        "url": F.get(f, ACCESS_LOG_FIELDS["url"]),
+        "ip": F.get(parts, ACCESS_LOG_FIELDS["ip"]),
+        "user_id": F.get(parts, ACCESS_LOG_FIELDS["user_id"]),
+        "ts": F.when(shaped, ts),
+        "method": F.get(parts, ACCESS_LOG_FIELDS["method"]),
+        "url": url,
     }
-    return lines.select(*_finish(F.col("line_no"), fields, error))
+    return _finish(lines, fields, error)
 
 
 def parse_keyed_times(lines: DataFrame) -> DataFrame:
@@ -102,13 +120,19 @@ def parse_keyed_times(lines: DataFrame) -> DataFrame:
     Fields split at every single space; empty fields at the end are dropped; two
     are needed; the second must be a decimal integer; later fields are ignored.
     """
-    f = split_fields(F.col("value"), " ")
-    n = F.size(f)
-    secs, time_reason = _epoch_seconds(F.get(f, 1))
-    error = F.when(F.col("value") == "", F.lit("empty line")).when(n < 2, F.lit("missing time")).otherwise(time_reason)
-    fields = {"key": F.get(f, 0), "ts": F.timestamp_seconds(F.when(error.isNull(), secs))}
-    extra = {"feed": F.col("feed")} if "feed" in lines.columns else None
-    return lines.select(*_finish(F.col("line_no"), fields, error, extra))
+    parts = F.split(F.col("value"), " ", 3)
+    n = F.size(parts)
+    time_field = F.get(parts, 1)
+    secs, time_reason = _epoch_seconds(time_field)
+    rest_empty = (n == 2) | _only_separators(F.get(parts, 2), " ")
+    error = (
+        F.when(F.col("value") == "", F.lit("empty line"))
+        .when((n < 2) | ((time_field == "") & rest_empty), F.lit("missing time"))
+        .otherwise(time_reason)
+    )
+    fields = {"key": F.get(parts, 0), "ts": F.timestamp_seconds(F.when(time_reason.isNull(), secs))}
+    extra = ["feed"] if "feed" in lines.columns else None
+    return _finish(lines, fields, error, extra)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
