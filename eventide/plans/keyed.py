@@ -291,3 +291,12 @@ EVENT_TIME_TIMERS_SQL = (
 SELECT DISTINCT key, ts + INTERVAL 10 SECOND AS fire_ts FROM keyed_ok
 """
 )
+
+LATE_WINDOW_LINES_SQL = (
+    "WITH " + KEYED_PARSED_CTE + """
+SELECT line_no, key, ts, to_timestamp(epoch(ts)::BIGINT // 10 * 10) AS window_start,
+       to_timestamp(epoch(ts)::BIGINT // 10 * 10 + 10) AS window_end
+FROM keyed_wm
+WHERE coalesce(to_timestamp(epoch(ts)::BIGINT // 10 * 10 + 10) - INTERVAL 1 MILLISECOND <= max_before - INTERVAL 1 MILLISECOND, false)
+"""
+)

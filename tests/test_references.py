@@ -20,6 +20,7 @@ CASES = [
     (keyed.late_rows_split, keyed.LATE_ROWS_SPLIT_SQL),
     (keyed.late_windows_split, keyed.LATE_WINDOWS_SPLIT_SQL),
     (keyed.window_count_watermark, keyed.WINDOW_COUNT_WATERMARK_SQL),
+    (keyed.late_window_lines, keyed.LATE_WINDOW_LINES_SQL),
     (keyed.late_window_updates, keyed.LATE_WINDOW_UPDATES_SQL),
     (keyed.early_window_counts, keyed.EARLY_WINDOW_COUNTS_SQL),
     (keyed.event_time_timers, keyed.EVENT_TIME_TIMERS_SQL),
