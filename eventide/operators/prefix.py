@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Bound on range buckets for a global (keyless) prefix; the carry table is
 # broadcast, so its size is bounded by this number of rows.
 MAX_RANGE_BUCKETS = 200_000
-DEFAULT_ROWS_PER_BUCKET = 1 << 20
+DEFAULT_ROWS_PER_BUCKET = 1 << 16
 
 
 def range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
@@ -29,7 +29,11 @@ def range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_R
     a bucket holds about ``rows_per_bucket`` rows.
     """
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
+    return bucket_from_stats(order_col, row["lo"], row["hi"], row["n"], rows_per_bucket)
+
+
+def bucket_from_stats(order_col: str, lo, hi, n: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
+    """Range bucket from known min, max and row count of the order column."""
     if lo is None:
         return F.lit(0).cast("bigint")
     buckets = min(MAX_RANGE_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
@@ -94,13 +98,15 @@ def arrival_max_before(
     *,
     keys: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Largest value of each expression among rows with a smaller ``order_col``.
 
     This is the event-time high-water mark each row meets on arrival when
     ``order_col`` is the arrival order and the value is the event time.
     """
-    bucket = range_bucket(df, order_col, rows_per_bucket)
+    if bucket is None:
+        bucket = range_bucket(df, order_col, rows_per_bucket)
     return prefix_aggregate(
         df, [order_col], {k: (v, "max") for k, v in values.items()}, keys=keys, bucket=bucket, inclusive=False
     )

@@ -27,7 +27,8 @@ def rank_urls(requests: DataFrame, size: str = HOT_URLS_SIZE, slide: str = HOT_U
 
 def hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 3 requested URLs per one-minute window sliding by five seconds, any method."""
-    return rank_urls(accepted(access_log_ingest(spark, data_dir)).select("url", "ts"))
+    parsed = parse_access_log(read_table(spark, data_dir, "access_log_lines"), columns=["url", "ts"])
+    return rank_urls(accepted(parsed))
 
 
 # --- Reference statements (DuckDB) used by the tests -------------------------------------------

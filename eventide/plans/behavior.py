@@ -23,9 +23,10 @@ def behavior_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_behavior(read_table(spark, data_dir, "behavior_lines"))
 
 
-def page_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted lines whose behaviour is exactly 'pv'."""
-    return accepted(behavior_rows(spark, data_dir)).where(F.col("behavior") == F.lit("pv"))
+def page_view_rows(spark: SparkSession, data_dir: str, columns=("user_id", "item_id", "ts")) -> DataFrame:
+    """Accepted lines whose behaviour is exactly 'pv', with the named columns."""
+    parsed = parse_behavior(read_table(spark, data_dir, "behavior_lines"), columns=[*columns, "behavior"])
+    return accepted(parsed).where(F.col("behavior") == F.lit("pv")).select(*columns)
 
 
 def rank_hot_items(views: DataFrame, size: str = HOT_ITEMS_SIZE, slide: str = HOT_ITEMS_SLIDE, n: int = HOT_ITEMS_N) -> DataFrame:
@@ -37,7 +38,7 @@ def rank_hot_items(views: DataFrame, size: str = HOT_ITEMS_SIZE, slide: str = HO
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 3 most viewed items per one-hour window sliding by five minutes."""
-    return rank_hot_items(page_view_rows(spark, data_dir))
+    return rank_hot_items(page_view_rows(spark, data_dir, ["item_id", "ts"]))
 
 
 HOT_ITEMS_VIEW = "behavior_page_views"
@@ -54,31 +55,31 @@ SELECT window_start, window_end, item_id, cnt, CAST(rnk AS INT) AS rnk FROM (
 
 def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot-items ranking as one SQL statement over a view of (item_id, ts)."""
-    page_view_rows(spark, data_dir).select("item_id", "ts").createOrReplaceTempView(HOT_ITEMS_VIEW)
+    page_view_rows(spark, data_dir, ["item_id", "ts"]).createOrReplaceTempView(HOT_ITEMS_VIEW)
     return spark.sql(HOT_ITEMS_SPARK_SQL)
 
 
 def sliding_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per item in every one-hour window sliding by five minutes."""
-    counts = sliding_count(page_view_rows(spark, data_dir), ["item_id"], HOT_ITEMS_SIZE, HOT_ITEMS_SLIDE)
+    counts = sliding_count(page_view_rows(spark, data_dir, ["item_id", "ts"]), ["item_id"], HOT_ITEMS_SIZE, HOT_ITEMS_SLIDE)
     return counts.select("window_start", "window_end", "item_id", "cnt")
 
 
 def page_views_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per hour over all users."""
-    hourly = tumble(page_view_rows(spark, data_dir).select("ts"), "1 hour")
+    hourly = tumble(page_view_rows(spark, data_dir, ["ts"]), "1 hour")
     return hourly.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("pv"))
 
 
 def unique_visitors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct users with a page view per hour."""
-    hourly = tumble(page_view_rows(spark, data_dir).select("user_id", "ts"), "1 hour")
+    hourly = tumble(page_view_rows(spark, data_dir, ["user_id", "ts"]), "1 hour")
     return hourly.groupBy("window_start", "window_end").agg(F.count_distinct("user_id").alias("uv"))
 
 
 def unique_visitors_hll(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Hourly unique visitors from a mergeable HyperLogLog++ sketch (about 1 % relative error)."""
-    hourly = tumble(page_view_rows(spark, data_dir).select("user_id", "ts"), "1 hour")
+    hourly = tumble(page_view_rows(spark, data_dir, ["user_id", "ts"]), "1 hour")
     return hourly.groupBy("window_start", "window_end").agg(F.approx_count_distinct("user_id", rsd).alias("uv"))
 
 
@@ -108,7 +109,7 @@ def bloom_count(
 
 def unique_visitors_bloom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly unique visitors through a membership filter: may undercount, never overcounts."""
-    hourly = tumble(page_view_rows(spark, data_dir).select("line_no", "user_id", "ts"), "1 hour")
+    hourly = tumble(page_view_rows(spark, data_dir, ["line_no", "user_id", "ts"]), "1 hour")
     out = bloom_count(hourly, ["window_start", "window_end"], "user_id", "line_no")
     return out.select("window_start", "window_end", "uv")
 

@@ -22,9 +22,9 @@ def keyed_times_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_keyed_times(read_table(spark, data_dir, "keyed_time_lines"))
 
 
-def keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted keyed events: line_no, feed, key, ts."""
-    return accepted(keyed_times_ingest(spark, data_dir))
+def keyed_events(spark: SparkSession, data_dir: str, columns=("line_no", "feed", "key", "ts")) -> DataFrame:
+    """Accepted keyed events with the named columns (line_no, feed, key, ts)."""
+    return accepted(parse_keyed_times(read_table(spark, data_dir, "keyed_time_lines"), columns=list(columns)))
 
 
 def watermark_audit(spark: SparkSession, data_dir: str, delay: str = "5 seconds") -> DataFrame:
@@ -157,7 +157,7 @@ def early_counts(events: DataFrame, size: str | int, step: str | int) -> DataFra
 
 def early_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative counts of 5 s windows at every whole second of event time, then a final count."""
-    return early_counts(keyed_events(spark, data_dir), "5 seconds", "1 second")
+    return early_counts(keyed_events(spark, data_dir, ["key", "ts"]), "5 seconds", "1 second")
 
 
 def timers(events: DataFrame, keys: list[str], ts_col: str, after: str | int) -> DataFrame:
@@ -168,7 +168,7 @@ def timers(events: DataFrame, keys: list[str], ts_col: str, after: str | int) ->
 
 def event_time_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time timers per key ten seconds after each event time, merged."""
-    return timers(keyed_events(spark, data_dir), ["key"], "ts", "10 seconds")
+    return timers(keyed_events(spark, data_dir, ["key", "ts"]), ["key"], "ts", "10 seconds")
 
 
 def wallclock_timers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def _behavior_lines(spark, data_dir, servers, topic, glob, max_files_per_trigger
 
 
 def _page_views(batch: DataFrame) -> DataFrame:
-    parsed = parse_behavior(batch)
+    parsed = parse_behavior(batch, columns=["line_no", "item_id", "behavior", "ts"])
     pv = parsed.where(F.col("is_valid") & (F.col("behavior") == F.lit("pv")))
     return pv.select("line_no", "item_id", "ts", F.lit(True).alias("advances"), F.lit(True).alias("counted"))
 
@@ -117,7 +117,7 @@ URL_SCHEMA = T.StructType(
 
 
 def _requests(batch: DataFrame) -> DataFrame:
-    ok = parse_access_log(batch).where(F.col("is_valid"))
+    ok = parse_access_log(batch, columns=["line_no", "url", "ts"]).where(F.col("is_valid"))
     return ok.select("line_no", "url", "ts", F.lit(True).alias("advances"), F.lit(True).alias("counted"))
 
 

@@ -1,6 +1,7 @@
 """Parsers for raw line formats.
 
-Each parser keeps every input line: accepted lines carry typed fields, rejected
+Each parser keeps every input line (``columns`` names the parsed columns a
+caller needs, so the rest are neither read nor built): accepted lines carry typed fields, rejected
 lines carry NULL fields, ``is_valid = false`` and a short reason in ``error``.
 ``split_accepted`` writes the two groups apart (accepted rows and a quarantine).
 """
@@ -42,7 +43,9 @@ def _epoch_seconds(field: Column) -> tuple[Column, Column]:
     return secs, reason
 
 
-def _finish(lines: DataFrame, fields: dict[str, Column], error: Column, extra: list[str] | None = None) -> DataFrame:
+def _finish(
+    lines: DataFrame, fields: dict[str, Column], error: Column, extra: list[str] | None = None, columns=None
+) -> DataFrame:
     """Select line_no, extra columns, the fields (NULL when rejected), is_valid and error.
 
     Fields and reason are computed in one projection, where shared pieces such as
@@ -50,8 +53,13 @@ def _finish(lines: DataFrame, fields: dict[str, Column], error: Column, extra: l
     one-row generator, so filters on the parsed columns (``is_valid``, a field)
     stay above it instead of being rewritten into repeated parsing of the line.
     """
-    staged = lines.select("line_no", *(extra or []), *[c.alias(f"__f_{n}") for n, c in fields.items()], error.alias("error"))
-    cols = [F.col("line_no"), *[F.col(c) for c in extra or []]]
+    keep_line = columns is None or "line_no" in columns
+    if columns is not None:
+        fields = {n: c for n, c in fields.items() if n in columns}
+        extra = [c for c in extra or [] if c in columns]
+    head = ["line_no"] if keep_line else []
+    staged = lines.select(*head, *(extra or []), *[c.alias(f"__f_{n}") for n, c in fields.items()], error.alias("error"))
+    cols = [F.col(c) for c in head] + [F.col(c) for c in extra or []]
     cols += [F.when(F.col("error").isNull(), F.col(f"__f_{n}")).alias(n) for n in fields]
     cols += [F.col("error").isNull().alias("is_valid"), F.col("error")]
     return staged.select(F.inline(F.array(F.struct(*cols))))
@@ -61,7 +69,7 @@ def _only_separators(col: Column, sep: str) -> Column:
     return col.rlike("^(?:\\Q" + sep + "\\E)*\\z")
 
 
-def parse_behavior(lines: DataFrame) -> DataFrame:
+def parse_behavior(lines: DataFrame, columns=None) -> DataFrame:
     """User-behaviour CSV lines ``user,item,category,behavior,epoch_seconds`` to typed rows.
 
     Fields split on ','; empty fields at the end are dropped; at least five must
@@ -81,10 +89,10 @@ def parse_behavior(lines: DataFrame) -> DataFrame:
     )
     fields = {name: F.get(parts, i) for i, name in enumerate(BEHAVIOR_SCHEMA.fieldNames()[:4])}
     fields["ts"] = F.timestamp_seconds(F.when(time_reason.isNull(), secs))
-    return _finish(lines, fields, error)
+    return _finish(lines, fields, error, columns=columns)
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
+def parse_access_log(lines: DataFrame, columns=None) -> DataFrame:
     """Web-server log lines ``ip - user dd/MM/yyyy:HH:mm:ss zone method url`` to typed rows.
 
     Fields split at every single space (a doubled space makes an empty field);
@@ -111,10 +119,10 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         "method": F.get(parts, ACCESS_LOG_FIELDS["method"]),
         "url": url,
     }
-    return _finish(lines, fields, error)
+    return _finish(lines, fields, error, columns=columns)
 
 
-def parse_keyed_times(lines: DataFrame) -> DataFrame:
+def parse_keyed_times(lines: DataFrame, columns=None) -> DataFrame:
     """Socket-style lines ``<key> <epoch_seconds>`` to (key, ts).
 
     Fields split at every single space; empty fields at the end are dropped; two
@@ -132,7 +140,7 @@ def parse_keyed_times(lines: DataFrame) -> DataFrame:
     )
     fields = {"key": F.get(parts, 0), "ts": F.timestamp_seconds(F.when(time_reason.isNull(), secs))}
     extra = ["feed"] if "feed" in lines.columns else None
-    return _finish(lines, fields, error, extra)
+    return _finish(lines, fields, error, extra, columns)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -16,21 +16,31 @@ from pyspark.sql import types as T
 
 from eventide.functions.time import micros
 from eventide.operators.patterns import consecutive_matches
-from eventide.operators.prefix import arrival_max_before
+from pyspark import StorageLevel
+
+from eventide.operators.prefix import arrival_max_before, bucket_from_stats
 from eventide.operators.sequence import within
 from eventide.streaming.ledger import FINAL_BATCH, BatchLedger
 
 
-def drop_late(rows: DataFrame, order: str, m_prev: int | None, ts: str = "ts") -> DataFrame:
+def drop_late(rows: DataFrame, order: str, m_prev: int | None, ts: str = "ts", stats=None) -> DataFrame:
     """Rows not behind the largest earlier event time (seeded with ``m_prev`` micros)."""
-    marked = arrival_max_before(rows, order, {"__m": F.unix_micros(F.col(ts))})
+    bucket = None if stats is None else bucket_from_stats(order, stats["lo"], stats["hi"], stats["n"])
+    marked = arrival_max_before(rows, order, {"__m": F.unix_micros(F.col(ts))}, bucket=bucket)
     m = F.greatest(F.col("__m"), F.lit(m_prev).cast("bigint"))
     return marked.where(m.isNull() | (F.unix_micros(F.col(ts)) >= m)).drop("__m")
 
 
-def batch_high(rows: DataFrame, m_prev: int | None, ts: str = "ts") -> int | None:
-    top = rows.agg(F.max(F.unix_micros(F.col(ts)))).first()[0]
-    return max([v for v in (m_prev, top) if v is not None], default=None)
+def batch_stats(rows: DataFrame, order: str, ts: str = "ts"):
+    """Min, max and count of the order column and the largest event time, in one aggregate."""
+    return rows.agg(
+        F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n"),
+        F.max(F.unix_micros(F.col(ts))).alias("top"),
+    ).first()
+
+
+def batch_high(stats, m_prev: int | None) -> int | None:
+    return max([v for v in (m_prev, stats["top"]) if v is not None], default=None)
 
 
 class _KeptRows:
@@ -41,9 +51,11 @@ class _KeptRows:
 
     def keep(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int | None, int | None]:
         m_prev = self.ledger.high_before(batch_id)
-        rows = batch.select(*self.schema.fieldNames())
-        self.ledger.write(drop_late(rows, self.order, m_prev), "kept", batch_id)
-        high = batch_high(rows, m_prev)
+        rows = batch.select(*self.schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        stats = batch_stats(rows, self.order)
+        self.ledger.write(drop_late(rows, self.order, m_prev, stats=stats), "kept", batch_id)
+        rows.unpersist()
+        high = batch_high(stats, m_prev)
         recent = self.ledger.read("kept", self.schema).where(F.col("batch_id") <= batch_id)
         if m_prev is not None:
             recent = recent.where(F.unix_micros(F.col("ts")) >= F.lit(m_prev - self.h))
@@ -193,9 +205,10 @@ class RisingTemperature:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         m_prev = self.ledger.high_before(batch_id)
-        rows = batch.select(*READING_SCHEMA.fieldNames())
-        high = batch_high(rows, m_prev)
-        kept = drop_late(rows, "seq", m_prev).where(F.col("temp").isNotNull())
+        rows = batch.select(*READING_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        stats = batch_stats(rows, "seq")
+        high = batch_high(stats, m_prev)
+        kept = drop_late(rows, "seq", m_prev, stats=stats).where(F.col("temp").isNotNull())
         prev = self._previous_state(batch_id)
         d = self.d
         fire_before = high
@@ -268,6 +281,7 @@ class RisingTemperature:
         self.ledger.write(alerts, "output", batch_id)
         self.ledger.write(state, "state", batch_id)
         self.ledger.record_high(batch_id, high)
+        rows.unpersist()
 
     def flush(self) -> None:
         """End of input reaches every pending timer."""

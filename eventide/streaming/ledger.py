@@ -18,6 +18,16 @@ class BatchLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._marks: dict[int, int | None] | None = None
+
+    def _load_marks(self) -> dict[int, int | None]:
+        """High-water marks by batch id: read once from disk (for a resumed job), then kept current."""
+        if self._marks is None:
+            self._marks = {}
+            if os.path.isdir(self._root("marks")) or self.folder.startswith(("hdfs:", "s3", "gs:", "abfs")):
+                for r in self.read("marks", _MARKS).collect():
+                    self._marks[r["batch_id"]] = r["high_us"]
+        return self._marks
 
     def _root(self, name: str) -> str:
         return os.path.join(self.folder, name)
@@ -38,12 +48,12 @@ class BatchLedger:
 
     def high_before(self, batch_id: int) -> int | None:
         """Largest event time (micros) recorded by batches before ``batch_id``."""
-        row = self.read("marks", _MARKS).where(F.col("batch_id") < batch_id).agg(F.max("high_us")).first()
-        return row[0] if row else None
+        values = [v for b, v in self._load_marks().items() if b < batch_id and v is not None]
+        return max(values, default=None)
 
     def record_high(self, batch_id: int, high_us: int | None) -> None:
         self.write(self.spark.createDataFrame([(high_us,)], _MARKS), "marks", batch_id)
+        self._load_marks()[batch_id] = high_us
 
     def last_batch(self) -> int | None:
-        row = self.read("marks", _MARKS).where(F.col("batch_id") < FINAL_BATCH).agg(F.max("batch_id")).first()
-        return row[0] if row else None
+        return max((b for b in self._load_marks() if b < FINAL_BATCH), default=None)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.time import micros
-from eventide.operators.prefix import arrival_max_before
+from pyspark import StorageLevel
+
+from eventide.operators.prefix import arrival_max_before, bucket_from_stats
 from eventide.streaming.ledger import FINAL_BATCH, BatchLedger
 
 
@@ -54,10 +56,21 @@ class WindowedCounts:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.prepare(batch)
+        rows = self.prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _process(self, rows: DataFrame, batch_id: int) -> None:
         m_prev = self.ledger.high_before(batch_id)
         us = F.unix_micros(F.col("ts"))
-        marked = arrival_max_before(rows, self.order, {"__m": F.when(F.col("advances"), us)})
+        stats = rows.agg(
+            F.min(self.order).alias("lo"), F.max(self.order).alias("hi"), F.count(F.lit(1)).alias("n"),
+            F.max(F.when(F.col("advances"), us)).alias("top"),
+        ).first()
+        bucket = bucket_from_stats(self.order, stats["lo"], stats["hi"], stats["n"])
+        marked = arrival_max_before(rows, self.order, {"__m": F.when(F.col("advances"), us)}, bucket=bucket)
         m_row = F.greatest(F.col("__m"), _lit_us(m_prev))
         per = self.size // self.slide
         pane = us - F.pmod(us, F.lit(self.slide))
@@ -67,7 +80,7 @@ class WindowedCounts:
         counted = counted.where(F.col("__m").isNull() | (F.col("start_us") + F.lit(self.size) > F.col("__m") - F.lit(self.delay)))
         partial = counted.groupBy(*self.keys, "start_us").agg(F.count(F.lit(1)).alias("cnt"))
         self.ledger.write(partial, "partials", batch_id)
-        top = rows.where(F.col("advances")).agg(F.max(us)).first()[0]
+        top = stats["top"]
         high = max([v for v in (m_prev, top) if v is not None], default=None)
         self.ledger.record_high(batch_id, high)
         if high is not None:
