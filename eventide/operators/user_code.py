@@ -101,7 +101,8 @@ def table_aggregate(
     staged = df.withColumn("__chunk", chunk)
 
     def partial(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pdf.groupby("__chunk", sort=False, group_keys=False).apply(lambda g: fn(g.drop(columns="__chunk")))
+        parts = [fn(g.drop(columns="__chunk")) for _, g in pdf.groupby("__chunk", sort=False)]
+        return pd.concat(parts, ignore_index=True) if parts else pdf.iloc[0:0]
 
     part_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     partials = apply_to_groups(staged, [*keys, "__chunk"], partial, part_schema)
