@@ -176,7 +176,7 @@ def wallclock_timers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A batch read handles every line at the same wall-clock instant, so each key
     gets one timer at that instant plus ten seconds; a stream gives each
-    micro-batch its own instant (see streaming.jobs.wallclock_timer_stream).
+    micro-batch its own instant (see ``plans.streams.wallclock_timers_stream``).
     """
     arrived = keyed_events(spark, data_dir).withColumn("arrival_ts", F.current_timestamp())
     return timers(arrived, ["key"], "arrival_ts", "10 seconds")

@@ -269,6 +269,31 @@ def payment_reconciliation_stream(
     return spark.read.schema(joined.schema).parquet(out)
 
 
+TIMER_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("fire_ts", T.TimestampType())])
+
+
+def wallclock_timers_stream(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, glob: str | None = None,
+    max_files_per_trigger: int | None = None, after: str = "10 seconds",
+) -> DataFrame:
+    """Processing-time timers: each key fires ``after`` past the wall-clock time its lines were handled.
+
+    Every micro-batch is handled at one instant; a key's timers within a batch merge.
+    """
+    from eventide.plans.keyed import timers
+    from eventide.sources.parsers import accepted, parse_keyed_times
+
+    folder = _folder(spark, folder, "wallclock_timers_stream")
+    ledger = BatchLedger(spark, folder)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        events = accepted(parse_keyed_times(batch, columns=["key", "ts"])).withColumn("arrival_ts", F.current_timestamp())
+        ledger.write(timers(events, ["key"], "arrival_ts", after), "output", batch_id)
+
+    run_batches(_source(spark, data_dir, "keyed_time_lines", glob, max_files_per_trigger), handle, folder)
+    return ledger.read("output", TIMER_SCHEMA).drop("batch_id")
+
+
 def append_stream(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, glob: str | None = None,
     max_files_per_trigger: int | None = None,

@@ -74,3 +74,12 @@ def test_payment_stream_reports_every_row(spark, sf001):
     matched_pays = out.where("pay_seq IS NOT NULL").select("pay_seq").distinct().count()
     assert 0 < matched_pays <= pays
     assert out.where("status = 'matched'").count() > 0
+
+
+def test_wallclock_timers_one_per_key_and_batch(spark, sf001):
+    import pyspark.sql.functions as F
+
+    out = _resumed(spark, streams.wallclock_timers_stream, sf001, "keyed_time_lines", "line_no")
+    keys = duck(sf001, "SELECT count(DISTINCT split_part(value, ' ', 1)) n FROM keyed_time_lines WHERE value <> ''")["n"][0]
+    per_key = out.groupBy("key").agg(F.count_distinct("fire_ts").alias("n")).collect()
+    assert 0 < len(per_key) <= keys and all(1 <= r.n <= 4 for r in per_key)
