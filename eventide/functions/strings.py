@@ -53,18 +53,20 @@ def utf16_length(col: Column) -> Column:
     return (F.octet_length(F.encode(col, "UTF-16BE")) / F.lit(2)).cast("int")
 
 
-# Body of the SQL function ``string_hash_code(s, factor)``: the 32-bit polynomial
-# string hash (h = 31 * h + unit over the UTF-16 code units of s, modulo 2^32),
-# multiplied by factor modulo 2^32 and read as a signed 32-bit integer.
+# SQL function ``string_hash_code(s, factor)``: the 32-bit polynomial string hash
+# (h = 31 * h + unit over the UTF-16 code units of s, modulo 2^32), multiplied by
+# factor modulo 2^32 and read as a signed 32-bit integer.  It walks code points;
+# one above U+FFFF contributes its two surrogate units (0xD800 + high ten bits,
+# then 0xDC00 + low ten bits).
 STRING_HASH_CODE_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION string_hash_code(s STRING, factor BIGINT)
 RETURNS INT
 RETURN CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN 0 ELSE aggregate(
-  transform(
-    sequence(1, octet_length(encode(s, 'UTF-16BE')), 2),
-    i -> CAST(conv(hex(substring(encode(s, 'UTF-16BE'), i, 2)), 16, 10) AS BIGINT)),
+  transform(sequence(1, char_length(s)), i -> ascii(substr(s, i, 1))),
   CAST(0 AS BIGINT),
-  (h, u) -> pmod(h * 31 + u, 4294967296),
+  (h, c) -> CASE WHEN c < 65536 THEN pmod(h * 31 + c, 4294967296)
+                 ELSE pmod(pmod(h * 31 + 55296 + ((c - 65536) div 1024), 4294967296) * 31
+                           + 56320 + pmod(c - 65536, 1024), 4294967296) END,
   h -> CAST(CASE WHEN pmod(h * factor, 4294967296) >= 2147483648
                  THEN pmod(h * factor, 4294967296) - 4294967296
                  ELSE pmod(h * factor, 4294967296) END AS INT)) END

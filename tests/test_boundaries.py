@@ -39,6 +39,13 @@ def test_string_hash_code_examples(spark):
         "SELECT string_hash_code('source_1', 31), string_hash_code('a', 31), string_hash_code('', 31), string_hash_code(NULL, 31)"
     ).first()
     assert tuple(row) == (-1698412397, 3007, 0, None)
+    # 'é', U+1F600 and 'x': the emoji is the surrogate pair D83D DE00
+    h = 0
+    for unit in (0xE9, 0xD83D, 0xDE00, 0x78):
+        h = (31 * h + unit) % 2**32
+    expected = (h * 3) % 2**32
+    expected -= 2**32 if expected >= 2**31 else 0
+    assert spark.sql("SELECT string_hash_code('\u00e9\U0001F600x', 3)").first()[0] == expected
 
 
 def test_behavior_line_parsing(spark):
