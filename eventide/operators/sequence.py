@@ -26,6 +26,18 @@ from eventide.operators.prefix import prefix_aggregate
 DEFAULT_BUCKET = "1 hour"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    A prefix pass reads its input twice (the scan and the bucket totals); chaining
+    passes without a cut would recompute every earlier pass on each read.
+    """
+    from eventide.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def previous_row(
     df: DataFrame,
     keys: Sequence[str],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.time import micros
-from eventide.operators.sequence import SegmentMachine, gap_starts, previous_row, run_segments, segments
+from eventide.operators.sequence import SegmentMachine, gap_starts, materialize, previous_row, run_segments, segments
 
 
 class _RisingMachine(SegmentMachine):
@@ -53,8 +53,8 @@ def rising_alerts(readings: DataFrame, duration: str | int = "1 second", key: st
     rows = readings.where(F.col(value).isNotNull()).select(F.col(key).alias("k"), "seq", "ts", F.col(value).alias("v"))
     rows = previous_row(rows, ["k"], ["v"], name="__p")
     kind = F.when(F.col("__p").isNull(), 0).when(F.col("v") >= F.col("__p.v"), 1).otherwise(-1)
-    rows = rows.withColumn("kind", kind).drop("__p")
-    rows = previous_row(rows, ["k"], ["kind"], name="__p")
+    rows = materialize(rows.withColumn("kind", kind).drop("__p"))
+    rows = materialize(previous_row(rows, ["k"], ["kind"], name="__p"))
     starts = gap_starts("__p", d) | (F.col("__p.kind") == -1)
     rows = segments(rows, ["k"], starts).select("k", "seq", F.unix_micros("ts").alias("ts_us"), "kind", "segment")
     schema = T.StructType(
@@ -105,7 +105,7 @@ def failure_bursts(
     """
     h = micros(horizon)
     rows = events.select(F.col(key).alias("k"), "seq", "ts", "event_type")
-    rows = previous_row(rows, ["k"], ["event_type"], name="__p")
+    rows = materialize(previous_row(rows, ["k"], ["event_type"], name="__p"))
     starts = gap_starts("__p", h) | (F.col("__p.event_type") == F.lit(reset))
     rows = segments(rows, ["k"], starts).select("k", "seq", F.unix_micros("ts").alias("ts_us"), "event_type", "segment")
     schema = T.StructType(
@@ -170,7 +170,7 @@ def order_status(events: DataFrame, key: str = "order_id", start: str = "create"
     """
     t = micros(timeout)
     rows = events.select(F.col(key).alias("k"), "seq", "ts", "event_type")
-    rows = previous_row(rows, ["k"], [], name="__p")
+    rows = materialize(previous_row(rows, ["k"], [], name="__p"))
     rows = segments(rows, ["k"], gap_starts("__p", t)).select(
         "k", "seq", F.unix_micros("ts").alias("ts_us"), "event_type", "segment"
     )
@@ -238,7 +238,7 @@ def reconcile(left: DataFrame, right: DataFrame, key: str = "order_id", toleranc
     both = left.select(F.col(key).alias("k"), "seq", "ts", F.lit(0).alias("side"), F.lit(None).cast("string").alias("channel")).unionByName(
         right.select(F.col(key).alias("k"), "seq", "ts", F.lit(1).alias("side"), "channel")
     )
-    both = previous_row(both, ["k"], [], ts="ts", seq="seq", name="__p")
+    both = materialize(previous_row(both, ["k"], [], ts="ts", seq="seq", name="__p"))
     both = segments(both, ["k"], gap_starts("__p", tol)).select(
         "k", "seq", F.unix_micros("ts").alias("ts_us"), "side", "channel", "segment"
     )
