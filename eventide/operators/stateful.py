@@ -183,7 +183,9 @@ def order_status(events: DataFrame, key: str = "order_id", start: str = "create"
             T.StructField("order_us", T.LongType()),
         ]
     )
-    out = run_segments(rows, ["k"], "segment", ["ts_us", "seq"], lambda first: _OrderStatusMachine(first.k, t, start), schema)
+    out = materialize(
+        run_segments(rows, ["k"], "segment", ["ts_us", "seq"], lambda first: _OrderStatusMachine(first.k, t, start), schema)
+    )
     stuck = out.where(F.col("status") == "stuck").groupBy("k").agg(F.min(F.struct("order_us", "seq")).alias("__stuck"))
     reports = out.where(F.col("status") != "stuck")
     reports = reports.join(stuck, "k", "left").where(

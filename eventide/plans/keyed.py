@@ -104,19 +104,19 @@ def window_updates(events: DataFrame, size: str | int, delay: str | int, latenes
     group = ["key", "window_start", "window_end"]
     w_all = Window.partitionBy(*group)
     w_run = Window.partitionBy(*group).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = kept.withColumn("__n_on", F.sum("__on").over(w_all)).withColumn("__j", F.sum("__late").over(w_run))
-    first = (
-        numbered.where(F.col("__on") == 1)
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .withColumn("is_update", F.lit(False))
+    numbered = (
+        kept.withColumn("__n_on", F.sum("__on").over(w_all))
+        .withColumn("__k", F.sum("__on").over(w_run))
+        .withColumn("__j", F.sum("__late").over(w_run))
     )
-    updates = numbered.where(F.col("__late") == 1).select(
+    # one emission per late line, plus the first result on the window's last on-time line
+    last_on_time = (F.col("__on") == 1) & (F.col("__k") == F.col("__n_on"))
+    emitted = numbered.where(last_on_time | (F.col("__late") == 1))
+    return emitted.select(
         *group,
-        (F.col("__n_on") + F.col("__j")).cast("bigint").alias("cnt"),
-        ((F.col("__n_on") > 0) | (F.col("__j") > 1)).alias("is_update"),
+        F.when(F.col("__late") == 1, F.col("__n_on") + F.col("__j")).otherwise(F.col("__n_on")).cast("bigint").alias("cnt"),
+        F.when(F.col("__late") == 1, (F.col("__n_on") > 0) | (F.col("__j") > 1)).otherwise(F.lit(False)).alias("is_update"),
     )
-    return first.unionByName(updates).select("key", "window_start", "window_end", "cnt", "is_update")
 
 
 def late_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
