@@ -92,9 +92,11 @@ def asof_match(
 ) -> DataFrame:
     """Rows whose latest control at or before their time satisfies ``want`` (a condition on ``value``).
 
-    The controls become validity ranges; bounded ranges are exploded to time
-    buckets and joined on the bucket number, the open-ended last range by a
-    single comparison.  The control side is broadcast when a count proves it small.
+    The controls become validity ranges.  Wanted ranges with an end are exploded
+    to time buckets and joined on the bucket number (each row meets at most one
+    range); the open-ended last range is one row read from the small control
+    table and tested as a plain comparison, so the rows are scanned once.  The
+    range side is broadcast only when a count proves it small.
     """
     ranges = asof_level_ranges(controls, ts="ts", value=value).where(want)
     b_us = micros(bucket)
@@ -102,14 +104,15 @@ def asof_match(
         "__b",
         F.explode(F.sequence(bucket_index(F.col("start"), b_us), bucket_index(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"), b_us))),
     )
-    tail = ranges.where(F.col("end").isNull()).select(F.col("start").alias("__tail_start"))
-    bounded_side, _ = broadcast_if_small(bounded)
+    tail = ranges.where(F.col("end").isNull()).select(F.unix_micros("start").alias("start_us")).first()
+    bounded_side, _ = broadcast_if_small(bounded.select("__b", F.col("start").alias("__start"), F.col("end").alias("__end")))
     rows_b = rows.withColumn("__b", bucket_index(F.col(ts), b_us))
-    inside = rows_b.join(bounded_side, on="__b", how="inner").where(
-        (F.col(ts) >= F.col("start")) & (F.col(ts) < F.col("end"))
-    ).select(*rows.columns)
-    after = rows.join(F.broadcast(tail), F.col(ts) >= F.col("__tail_start"), how="inner").select(*rows.columns)
-    return inside.unionByName(after)
+    cond = (rows_b["__b"] == bounded_side["__b"]) & (F.col(ts) >= F.col("__start")) & (F.col(ts) < F.col("__end"))
+    matched = rows_b.join(bounded_side, cond, how="left")
+    keep = F.col("__start").isNotNull()
+    if tail is not None:
+        keep = keep | (F.unix_micros(F.col(ts)) >= F.lit(tail["start_us"]))
+    return matched.where(keep).select(*[rows_b[c] for c in rows.columns])
 
 
 def gate(
