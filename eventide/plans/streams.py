@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.ranking import top_n
+from eventide.plans.access import ACCESS_PARSED_CTE
+from eventide.plans.behavior import BEHAVIOR_PARSED_CTE
 from eventide.session import job_folder
 from eventide.sources.parsers import parse_access_log, parse_behavior
 from eventide.sources.sinks import read_topic_lines
@@ -325,8 +327,6 @@ def checkpointed_ingest(
 
 # --- Reference statements (DuckDB) used by the tests -------------------------------------------
 
-from eventide.plans.access import ACCESS_PARSED_CTE  # noqa: E402
-from eventide.plans.behavior import BEHAVIOR_PARSED_CTE  # noqa: E402
 
 HOT_ITEMS_STREAM_SQL = (
     "WITH " + BEHAVIOR_PARSED_CTE + """,

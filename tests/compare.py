@@ -53,8 +53,11 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm_value(x) if not (isinstance(x, float) and math.isnan(x)) else None for x in rec))
-    key = lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
-    return sorted(out, key=key)
+    return sorted(out, key=_order)
+
+
+def _order(r):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
 
 
 def spark_rows(sdf, columns=None):

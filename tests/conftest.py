@@ -5,11 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from eventide.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from eventide.session import local_session
+
     session = local_session(cores="*", shuffle_partitions=8, app="eventide-tests")
     yield session
     session.stop()

@@ -1,7 +1,5 @@
 """Physical-plan checks: pruning and pushdown at the scan, no Python in native jobs, bounded exchanges."""
 
-import os
-
 import pytest
 
 from eventide.plans import access, behavior, keyed, sensors
