@@ -61,6 +61,11 @@ def prefix_hashes(data: np.ndarray, fold: bool = False) -> np.ndarray:
     return out
 
 
+def inverse_powers(n: int) -> np.ndarray:
+    """Factors that bring prefix differences of ``n`` neighbouring starts to one scale, after ``prefix_hashes``."""
+    return _powers[1][:n]
+
+
 def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans; equal bytes give equal hashes wherever they stand."""
     return mixed((prefix[ends] - prefix[starts]) * _powers[1][starts])

@@ -17,53 +17,105 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bytes_view import prefix_hashes, slices, span_hashes, text_bytes
-from eventide.llm.shared import attach_groups, map_arrow, read_table, stored
+from eventide.llm.bytes_view import inverse_powers, mixed, prefix_hashes, slices, span_hashes, text_bytes
+from eventide.llm.shared import map_arrow, read_table, stored_by
 from eventide.llm.suffix_array import permuted_common_prefixes, suffix_array
 
-#: Bytes of text in a block and of distinct pieces in a shard.
-BLOCK_BYTES, SHARD_BYTES = 2 << 20, 1 << 20
-#: An anchor in more documents of a block than this is frequent: its windows are dealt one by one.
-FREQUENT = 200
+#: Bytes of text in a block, and those looked at together in it.
+BLOCK_BYTES, SLICE_BYTES = 2 << 20, 1 << 17
+#: Bytes of distinct pieces that are sorted together.
+SORTED_BYTES = 1 << 20
+#: An anchor in more documents than this is frequent: its windows are dealt to shards one by one.
+FREQUENT = 5000
 _NONE = np.iinfo(np.int64).max
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: first window, past last window, text number, anchor hash."""
+    found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)]
+    for a, b in slices(offsets, SLICE_BYTES):
+        base = offsets[a]
+        first, last, text, low = _anchors(data[base : offsets[b]], offsets[a : b + 1] - base, window)
+        found.append((first + base, last + base, text + a, low))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     gram = max(1, window * 2 // 5)
     n = len(data) - window + 1
     if n < 1:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    at = np.arange(len(data) - gram + 1)
-    low, width, reach = span_hashes(prefix_hashes(data), at, at + gram), 1, window - gram + 1
+    prefix = prefix_hashes(data)
+    low, width, reach = mixed((prefix[gram:] - prefix[:-gram]) * inverse_powers(len(data) - gram + 1)), 1, window - gram + 1
     while width * 2 <= reach:
         low, width = np.minimum(low[:-width], low[width:]), width * 2
     low = np.minimum(low[:n], low[reach - width : reach - width + n])
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
-    valid = np.flatnonzero(at[:n] + window <= offsets[text + 1])
-    if not len(valid):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    low, text = low[valid], text[valid]
-    new = np.flatnonzero(np.concatenate([[True], (low[1:] != low[:-1]) | (text[1:] != text[:-1])]))
-    last = np.append(new[1:], len(valid)) - 1
-    return valid[new], valid[last] + 1, text[new], low[new]
-
-
-def _documents_per_anchor(text: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct anchors in order, the number of texts with each, and each run's place among them."""
-    distinct, place = np.unique(anchor, return_inverse=True)
-    pairs = np.unique(place * (int(text.max()) + 1 if len(text) else 1) + text)
-    counts = np.bincount(pairs // (int(text.max()) + 1 if len(text) else 1), minlength=len(distinct))
-    return distinct, counts, place
+    # A window stays within its text, so the last ones before each end are void.
+    change = np.ones(n, bool)
+    change[1:] = low[1:] != low[:-1]
+    void = np.zeros(n + 1, np.int32)
+    ends = offsets[1:]
+    np.add.at(void, np.minimum(np.maximum(ends - window + 1, offsets[:-1]), n), 1)
+    np.add.at(void, np.minimum(ends, n), -1)
+    valid = np.cumsum(void[:-1]) == 0
+    change[offsets[:-1][offsets[:-1] < n]] = True
+    first = np.flatnonzero(change & valid)
+    text = np.searchsorted(offsets, first, "right") - 1
+    last = np.minimum(np.append(np.flatnonzero(change), n)[np.searchsorted(np.flatnonzero(change), first) + 1], ends[text] - window + 1)
+    return first, last, text, low[first]
 
 
 def _block(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes, offsets and document ids of a block, texts in order of their ids."""
     data = np.frombuffer(batch["body"][row].as_buffer() or b"", np.uint8)
     return data, np.append(0, batch["ends"][row].values.to_numpy()), batch["ids"][row].values.to_numpy()
 
 
-def _held_earlier(pieces: list[bytes], first: np.ndarray, window: int) -> list[tuple[int, int, int]]:
-    """(piece, start, end) of the bytes whose windows stand in a piece of an earlier document."""
+def _listed(text: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct anchors in order, the number of texts with each, and each run's place among them."""
+    order = np.argsort(anchor, kind="stable")  # runs come in order of their texts
+    new = np.ones(len(order), bool)
+    new[1:] = anchor[order[1:]] != anchor[order[:-1]]
+    other = new.copy()
+    other[1:] |= text[order[1:]] != text[order[:-1]]
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return anchor[order[new]], np.bincount(place[order[other]], minlength=int(new.sum())), place
+
+
+def _dealt(keys: np.ndarray, parts: int) -> tuple[list[int], list[int]]:
+    """Parts that sorted 64-bit ``keys`` fall in by their upper half, and where each begins, with the end."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else np.zeros(0, np.int64)
+    return part[starts].tolist(), [*starts.tolist(), len(part)]
+
+
+class _Pieces:
+    """What of a block may stand in other documents: pieces, and equal ones merged, ordered by shard key."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, marks: np.ndarray, window: int):
+        begin, end, text, anchor = anchors(data, offsets, window)
+        mark = marks[_listed(text, anchor)[2]] if len(marks) else np.zeros(0, np.uint8)
+        keep, many = np.flatnonzero(mark == 1), np.flatnonzero(mark == 2)
+        counts = end[many] - begin[many]
+        single = np.repeat(begin[many] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        prefix = prefix_hashes(data)
+        start, stop = np.concatenate([begin[keep], single]), np.concatenate([end[keep] - 1, single]) + window
+        key = np.concatenate([anchor[keep], span_hashes(prefix, single, single + window)])
+        content = mixed(span_hashes(prefix, start, stop) + (stop - start).astype(np.uint64))
+        text = np.concatenate([text[keep], np.repeat(text[many], counts)])
+        order = np.lexsort((text, content, key))
+        self.start, self.stop, self.text = start[order], stop[order], text[order]
+        key, content = key[order], content[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (key[1:] != key[:-1]) | (content[1:] != content[:-1])
+        self.first = np.flatnonzero(new)  # of equal pieces, the one in the earliest document
+        self.merged = np.cumsum(new) - 1
+        self.key, self.content = key[new], content[new]
+
+
+def _held_earlier(pieces: list[bytes], first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces, starts and ends of the bytes whose windows also stand in a piece of an earlier document."""
     sizes = np.array([len(p) for p in pieces])
     ends = np.cumsum(sizes + 1) - 1
     text = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 1
@@ -77,12 +129,57 @@ def _held_earlier(pieces: list[bytes], first: np.ndarray, window: int) -> list[t
     earliest = np.empty(len(text), np.int64)
     earliest[order] = np.repeat(np.minimum.reduceat(document[order], group), np.diff(np.append(group, len(text))))
     hit = np.flatnonzero(full & (earliest < document))
-    if not len(hit):
-        return []
-    cut = np.flatnonzero(np.diff(hit) != 1)
-    begin, end = hit[np.append(0, cut + 1)], hit[np.append(cut, len(hit) - 1)]
+    cut = np.flatnonzero(np.diff(hit) != 1) if len(hit) else np.zeros(0, np.int64)
+    begin, end = hit[np.append(0, cut + 1)] if len(hit) else hit, hit[np.append(cut, len(hit) - 1)] if len(hit) else hit
     base = ends[piece[begin]] - sizes[piece[begin]]
-    return list(zip(piece[begin].tolist(), (begin - base).tolist(), (end - base + window).tolist()))
+    return piece[begin], begin - base, end - base + window
+
+
+def _judged(group: pa.Table, window: int) -> pa.Table:
+    """For each block's merged pieces in a shard: the first document with the piece, and what earlier ones hold of it there.
+
+    Only pieces with the same anchor can share a window, so an anchor with a single distinct
+    piece needs no sorting.
+    """
+    rows = group.to_pylist()
+    key, content = (np.concatenate([np.frombuffer(r[c], np.uint64) for r in rows]) for c in ("keys", "contents"))
+    owner, size = (np.concatenate([np.frombuffer(r[c], np.int64) for r in rows]) for c in ("owners", "sizes"))
+    order = np.lexsort((owner, content, key))
+    new = np.ones(len(order), bool)
+    new[1:] = (key[order[1:]] != key[order[:-1]]) | (content[order[1:]] != content[order[:-1]])
+    distinct = order[new]
+    merged = np.empty(len(order), np.int64)
+    merged[order] = np.cumsum(new) - 1
+    first = owner[distinct]
+
+    same = key[distinct[1:]] == key[distinct[:-1]]
+    several = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    spans = [(np.zeros(0, np.int64),) * 3]
+    if len(several):
+        body, ends = b"".join(r["bodies"] for r in rows), np.cumsum(size)
+        chosen = distinct[several]
+        # Pieces of one anchor stay together.
+        opens = np.append(True, key[chosen[1:]] != key[chosen[:-1]])
+        reached = np.cumsum(size[chosen])
+        part = np.maximum.accumulate(np.where(opens, (reached - size[chosen]) // SORTED_BYTES, 0))
+        for a, b in zip(*(lambda c: (c[:-1], c[1:]))(np.append(np.flatnonzero(np.append(True, np.diff(part) > 0)), len(part)).tolist())):
+            texts = [body[e - n : e] for e, n in zip(ends[chosen[a:b]].tolist(), size[chosen[a:b]].tolist())]
+            piece, start, end = _held_earlier(texts, first[several[a:b]], window)
+            spans.append((several[a:b][piece], start, end))
+    piece, start, end = (np.concatenate(x) for x in zip(*spans))
+
+    # Each block gets the spans of the pieces that its own documents hold first.
+    cuts = np.cumsum([0, *(len(r["keys"]) // 8 for r in rows)])
+    row, place = np.searchsorted(cuts, distinct, "right") - 1, distinct - cuts[np.searchsorted(cuts, distinct, "right") - 1]
+    by_row = np.argsort(row[piece], kind="stable")
+    at = np.searchsorted(row[piece][by_row], np.arange(len(rows) + 1))
+    table = np.stack([place[piece], start, end], 1)[by_row]
+    return pa.table({
+        "shard": group["shard"],
+        "block": group["block"],
+        "firsts": pa.array([first[merged[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        "spans": pa.array([table[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
+    })
 
 
 def repeated_passages(
@@ -99,6 +196,7 @@ def repeated_passages(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def gathered(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        batch = batch.sort_by("id")
         data, offsets = text_bytes(batch["text"])
         for a, b in slices(offsets, BLOCK_BYTES):
             ends = pa.array([(offsets[a + 1 : b + 1] - offsets[a]).tolist()], pa.list_(pa.int64()))
@@ -107,30 +205,25 @@ def repeated_passages(
             yield pa.RecordBatch.from_arrays([ids, ends, body], ["ids", "ends", "body"])
 
     blocks = map_arrow(texts, gathered, "ids array<long>, ends array<long>, body binary")
-    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    ranges = min(65_536, blocks.count() // 4 + 1)
-
-    def dealt(anchor: np.ndarray) -> np.ndarray:
-        """Where each range of the anchors' upper half begins, in sorted ``anchor``."""
-        return np.searchsorted((anchor >> np.uint64(32)).astype(np.int64) * ranges >> 32, np.arange(ranges + 1))
+    blocks, buckets = stored_by(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks", "block")
+    shards = blocks.count() // 2 + 1
 
     def listed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             data, offsets, _ = _block(batch, row)
             _, _, text, anchor = anchors(data, offsets, window)
-            distinct, counts, _ = _documents_per_anchor(text, anchor)
-            places = dealt(distinct)
-            # Within a range, 32 bits tell anchors apart well enough: a chance match only sends text in vain.
-            short = (distinct * np.uint64(ranges) & np.uint64(0xFFFFFFFFFFFFFFFF)) >> np.uint64(32)
-            short, counts = short.astype(np.uint32), np.minimum(counts, 255).astype(np.uint8)
-            full = [r for r in range(ranges) if places[r] < places[r + 1]]
+            distinct, counts, _ = _listed(text, anchor)
+            parts, places = _dealt(distinct, shards)
+            # Within a part, 32 bits tell anchors apart well enough: a chance match only sends text in vain.
+            short = (distinct & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+            counts = np.minimum(counts, 255).astype(np.uint8)
             columns = [
-                pa.array(full, pa.int32()),
-                pa.array([batch["block"][row].as_py()] * len(full), pa.int64()),
-                pa.array([short[places[r] : places[r + 1]].tobytes() for r in full], pa.binary()),
-                pa.array([counts[places[r] : places[r + 1]].tobytes() for r in full], pa.binary()),
+                pa.array(parts, pa.int64()),
+                pa.array([batch["block"][row].as_py()] * len(parts), pa.int64()),
+                pa.array([short[a:b].tobytes() for a, b in zip(places, places[1:])], pa.binary()),
+                pa.array([counts[a:b].tobytes() for a, b in zip(places, places[1:])], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["range", "block", "anchors", "documents"])
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "anchors", "documents"])
 
     def marked(group: pa.Table) -> pa.Table:
         """For each block's anchors: 0 found in one document, 1 in several, 2 in very many."""
@@ -141,102 +234,73 @@ def repeated_passages(
         marks = ((total > 1).astype(np.uint8) + (total > FREQUENT)).tobytes()
         cuts = np.cumsum([0, *map(len, parts)]).tolist()
         found = pa.array([marks[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
-        return pa.table({"range": group["range"], "block": group["block"], "marks": found})
+        return pa.table({"shard": group["shard"], "block": group["block"], "marks": found})
 
-    lists = map_arrow(blocks, listed, "range int, block long, anchors binary, documents binary")
-    marks = lists.groupBy("range").applyInArrow(marked, "range int, block long, marks binary")
-    marks = marks.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "marks"))).alias("marks"))
+    def by_block(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        gathered = F.sort_array(F.collect_list(F.struct("shard", *columns))).alias(name)
+        return rows.repartition(buckets, "block").groupBy("block").agg(gathered)
 
-    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Pieces that may repeat (start, shard key, body), and a row per document with start -1."""
+    lists = map_arrow(blocks, listed, "shard long, block long, anchors binary, documents binary")
+    marks = by_block(lists.groupBy("shard").applyInArrow(marked, "shard long, block long, marks binary"), "marks", "marks")
+    marked_blocks, _ = stored_by(marks, "anchor-marks", "block")
+
+    def pieces_of(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Pieces]:
+        data, offsets, ids = _block(batch, row)
+        marks = np.frombuffer(b"".join(m["marks"] for m in batch["marks"][row].as_py() or ()), np.uint8)
+        return data, offsets, ids, _Pieces(data, offsets, marks, window)
+
+    def sent(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
-            data, offsets, ids = _block(batch, row)
-            begin, end, text, anchor = anchors(data, offsets, window)
-            _, _, place = _documents_per_anchor(text, anchor)
-            mark = np.frombuffer(b"".join(m["marks"] for m in batch["marks"][row].as_py() or ()), np.uint8)
-            mark = mark[place] if len(place) else np.zeros(0, np.uint8)
-            keep, many = np.flatnonzero(mark == 1), np.flatnonzero(mark == 2)
-            single = np.concatenate([np.arange(begin[k], end[k]) for k in many]) if len(many) else np.zeros(0, np.int64)
-            single_text = np.repeat(text[many], end[many] - begin[many])
-            start = np.concatenate([begin[keep], single])
-            stop = np.concatenate([end[keep] - 1, single]) + window
-            key = np.concatenate([anchor[keep], span_hashes(prefix_hashes(data), single, single + window)]).view(np.int64)
-            owner = np.concatenate([text[keep], single_text]).astype(np.int64)
-            body = data.tobytes()
+            data, _, ids, pieces = pieces_of(batch, row)
+            parts, places = _dealt(pieces.key, shards)
+            start, stop, owner = pieces.start[pieces.first], pieces.stop[pieces.first], ids[pieces.text[pieces.first]]
+            body, size = data.tobytes(), stop - start
             cut = [body[a:b] for a, b in zip(start.tolist(), stop.tolist())]
-            touched = np.zeros(len(ids), bool)
-            touched[owner] = True
-            whole = [body[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            digests = [hashlib.sha256(w).hexdigest() if with_text or not t else None for w, t in zip(whole, touched.tolist())]
+            pack = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(places, places[1:])], pa.binary())
             columns = [
-                pa.array(np.concatenate([ids[owner], ids])),
-                pa.array(np.concatenate([start - offsets[owner], np.full(len(ids), -1)])),
-                pa.array(np.concatenate([key, np.diff(offsets)])),
-                pa.array(cut + [w if with_text or t else None for w, t in zip(whole, touched.tolist())], pa.binary()),
-                pa.array([None] * len(cut) + [None if t else d for d, t in zip(digests, touched.tolist())], pa.string()),
+                pa.array(parts, pa.int64()),
+                pa.array([batch["block"][row].as_py()] * len(parts), pa.int64()),
+                *map(pack, (pieces.key, pieces.content, owner, size)),
+                pa.array([b"".join(cut[a:b]) for a, b in zip(places, places[1:])], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "start", "key", "body", "sha"])
-
-    cut = map_arrow(blocks.join(marks, "block", "left"), pieces, "id long, start long, key long, body binary, sha string")
-    cut = stored(cut, "pieces")
-    spans = _removed_spans(cut.where("start >= 0"), window)
-    return _without_spans(cut.where("start < 0"), spans, id_col, with_text)
-
-
-def _removed_spans(places: DataFrame, window: int) -> DataFrame:
-    """Rows (id, start, end) of removed bytes, from pieces (id, start, key, body)."""
-    named = places.withColumn("content", F.concat_ws(":", "key", F.xxhash64("body"), F.hash("body")))
-    merged = named.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.any_value("key").alias("key"), F.any_value("body").alias("body"))
-    merged = stored(merged, "distinct-pieces")
-    weight = merged.agg(F.sum(F.length("body")), F.sum("n")).first()
-    shards = (weight[0] or 0) // SHARD_BYTES + 1
-
-    def compared(group: pa.Table) -> pa.Table:
-        bodies = group["body"].to_pylist()
-        found = _held_earlier(bodies, group["first"].to_numpy(), window)
-        spans: list[list[dict]] = [[] for _ in bodies]
-        for piece, start, end in found:
-            spans[piece].append({"start": start, "end": end})
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.table({"content": group["content"], "first": group["first"], "n": group["n"], "size": pa.array(map(len, bodies), pa.int32()), "spans": pa.array(spans, kind)})
-
-    schema = "content string, first long, n long, size int, spans array<struct<start:int,end:int>>"
-    sharded = merged.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
-    judged = stored(sharded.groupBy("shard").applyInArrow(compared, schema).where("n > 1 or size(spans) > 0"), "judged-pieces")
-    joined = attach_groups(named.select("id", "start", "content"), judged, "content", "n", "id", int(weight[1] or 0)).where("first is not null")
-    # In any document but the first with this piece, all of it is repeated.
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
-    span = F.explode(F.when(F.col("id") == F.col("first"), F.col("spans")).otherwise(whole))
-    return joined.select("id", "start", span.alias("span")).select("id", (F.col("start") + F.col("span.start")).alias("start"), (F.col("start") + F.col("span.end")).alias("end"))
-
-
-def _without_spans(whole: DataFrame, spans: DataFrame, id_col: str, with_text: bool) -> DataFrame:
-    """Cut the spans from the documents (id, key: bytes, body, sha when nothing can be cut)."""
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "keys", "contents", "owners", "sizes", "bodies"])
 
     def cleaned(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        removed, runs, digests, left = [], [], [], []
-        for body, sha, found in zip(batch["body"], batch["sha"], batch["spans"]):
-            data, found = np.frombuffer(body.as_buffer() or b"", np.uint8) if body.is_valid else None, found.values if found.is_valid else None
-            if data is None:
-                removed.append(0), runs.append(0), digests.append(sha.as_py()), left.append(None)
-                continue
+        for row in range(batch.num_rows):
+            data, offsets, ids, pieces = pieces_of(batch, row)
+            found = batch["judged"][row].as_py() or ()
+            first = np.frombuffer(b"".join(f["firsts"] for f in found), np.int64)[pieces.merged]
+            # In any document but the first with a piece, all of it is repeated.
+            whole = ids[pieces.text] > first
             edges = np.zeros(len(data) + 1, np.int32)
-            if found is not None:
-                np.add.at(edges, found.field("start").to_numpy(), 1)
-                np.add.at(edges, found.field("end").to_numpy(), -1)
+            np.add.at(edges, pieces.start[whole], 1)
+            np.add.at(edges, pieces.stop[whole], -1)
+            base = np.cumsum([0, *(len(f["firsts"]) // 8 for f in found)])
+            for f, b in zip(found, base):
+                piece, start, end = np.frombuffer(f["spans"], np.int64).reshape(-1, 3).T
+                at = pieces.start[pieces.first[piece + b]]
+                np.add.at(edges, at + start, 1)
+                np.add.at(edges, at + end, -1)
             gone = np.cumsum(edges)[:-1] > 0
-            kept = data[~gone].tobytes()
-            removed.append(int(gone.sum()))
-            runs.append(int((gone[1:] & ~gone[:-1]).sum() + (gone[0] if len(gone) else 0)))
-            digests.append(hashlib.sha256(kept).hexdigest())
-            left.append(kept.decode("utf-8", "ignore") if with_text else None)
-        columns = [batch["id"], batch["n_bytes"], pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digests), pa.array(left, pa.string())]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
-
-    by_document = spans.groupBy(F.col("id").alias("owner")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = whole.select("id", F.col("key").alias("n_bytes"), "body", "sha").join(by_document, F.col("id") == F.col("owner"), "left").drop("owner")
-    out = map_arrow(rows, cleaned, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
-    return out.withColumnRenamed("id", id_col) if with_text else out.drop("kept_text").withColumnRenamed("id", id_col)
+            opens = gone.copy()
+            opens[1:] &= ~gone[:-1]
+            inner = offsets[:-1][offsets[:-1] < len(data)]
+            opens[inner] = gone[inner]
+            total = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[offsets])
+            removed = total(gone)
+            left = data[~gone].tobytes()
+            ends = (offsets - np.concatenate([[0], np.cumsum(removed)])).tolist()
+            kept = [left[a:b] for a, b in zip(ends, ends[1:])]
+            text = [k.decode("utf-8", "ignore") for k in kept] if with_text else [None] * len(kept)
+            columns = [pa.array(ids), pa.array(np.diff(offsets)), pa.array(removed), pa.array(total(opens)), pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(text, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+
+    candidates = blocks.join(marked_blocks, "block", "left")
+    schema = "shard long, block long, keys binary, contents binary, owners binary, sizes binary, bodies binary"
+    judged = map_arrow(candidates, sent, schema).groupBy("shard").applyInArrow(lambda g: _judged(g, window), "shard long, block long, firsts binary, spans binary")
+    results = candidates.join(by_block(judged, "judged", "firsts", "spans"), "block", "left")
+    out = map_arrow(results, cleaned, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    return out if with_text else out.drop("kept_text")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

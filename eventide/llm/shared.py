@@ -27,6 +27,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, name: str, key: str) -> tuple[DataFrame, int]:
+    """Like ``stored``, in as many buckets of ``key`` as the session has shuffle partitions; also their number.
+
+    Joins with rows repartitioned by ``key`` to that number then leave the stored rows where they are.
+    """
+    spark, path = df.sparkSession, job_folder(df.sparkSession, name)
+    table, buckets = os.path.basename(path).replace("-", "_"), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").saveAsTable(table)
+    out = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the catalog's entry only; the files stay
+    return out, buckets
+
+
 def map_arrow(df: DataFrame, fn: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``fn`` to each Arrow batch of ``df``."""
 

@@ -37,9 +37,9 @@ def made_up_documents():
     return list(zip(rng.sample(range(-5, 2000), len(rows)), rows))
 
 
-@pytest.mark.parametrize("frequent,block,shard", [(200, 2 << 20, 1 << 20), (3, 3000, 2000)])
-def test_removed_bytes_match_all_windows(spark, monkeypatch, frequent, block, shard):
-    for name, value in (("FREQUENT", frequent), ("BLOCK_BYTES", block), ("SHARD_BYTES", shard)):
+@pytest.mark.parametrize("frequent,block,part", [(200, 2 << 20, 1 << 20), (3, 3000, 2000)])
+def test_removed_bytes_match_all_windows(spark, monkeypatch, frequent, block, part):
+    for name, value in (("FREQUENT", frequent), ("BLOCK_BYTES", block), ("SLICE_BYTES", block // 3), ("SORTED_BYTES", part)):
         monkeypatch.setattr(rp, name, value)
     rows = made_up_documents()
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, start string, n long")
