@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from itertools import islice
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -13,7 +14,13 @@ WORD_LEVEL = "word_bpe_49k.json"
 #: A space inside a run of white space, where a text can't be cut before the space.
 _RUN = re.compile(r"\s (?:\s|\Z)")
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
+
+#: Text of ASCII and Latin-1 letters without spaces and apostrophes, and its tokens.
+PLAIN = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+")
+_WORDS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[^A-Za-zÀ-ÖØ-öø-ÿ0-9]+")
+#: The byte alphabet: unprintable bytes, in order, are the characters from 256 on.
+_SHIFTED = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 _encoders: dict[int, "TextEncoder"] = {}
 
@@ -35,6 +42,11 @@ def plain_tokenizer(definition: str):
     return tokenizer
 
 
+def byte_letters(word: str) -> str:
+    """A word in the byte alphabet of the tokenizers: one character per UTF-8 byte."""
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_SHIFTED)
+
+
 class TextEncoder:
     """Encodes texts for byte-level tokenizers that begin a token at a space before a word.
 
@@ -56,14 +68,23 @@ class TextEncoder:
             _encoders[key] = cls(definition)
         return _encoders[key]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _part(self, part: str, space: str = "Ġ") -> bytes:
+        """Ids of text without a space by the library's own model; ``space`` stands before it in the byte alphabet."""
+        if PLAIN.fullmatch(part):
+            words = [*map(byte_letters, _WORDS.findall(part))]
+            words[0] = space + words[0]
+        else:
+            words = [w for w, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str((" " if space else "") + part)]
+        tokenize = self._tokenizer.model.tokenize
+        return array("I", [t.id for w in words for t in tokenize(w)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         if _RUN.search(text) or any(s in text for s in self._special):
-            return self._encode([text])[0]
+            return self._whole(text)
         first, *parts = text.split(" ")
         known = self._known
         new = list(set(parts).difference(known))
@@ -73,5 +94,5 @@ class TextEncoder:
                 for part in list(islice(known, REMEMBERED // 2, None)):
                     del known[part]
                 new = list(set(parts).difference(known))
-            known.update(zip(new, self._encode([" " + part for part in new])))
-        return (self._encode([first])[0] if first else b"") + b"".join(map(known.__getitem__, parts))
+            known.update(zip(new, map(self._part, new)))
+        return (self._part(first, "") if first else b"") + b"".join(map(known.__getitem__, parts))

@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.encoding import REMEMBERED, WORD_LEVEL, plain_tokenizer, tokenizer_json
+from eventide.llm.encoding import PLAIN, REMEMBERED, WORD_LEVEL, byte_letters, plain_tokenizer, tokenizer_json
 from eventide.llm.lexicon import Lexicon, compile_words
 from eventide.llm.shared import map_arrow, open_filesystem, read_table
 from eventide.session import job_folder
@@ -30,8 +30,8 @@ FREQUENT_WORDS = 100_000
 #: Texts encoded together, so that their new words walk the lexicon side by side.
 TOGETHER = 256
 
-#: How the tokenizer splits lower-case ASCII text, and characters that Python alone takes for white space.
-_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+")
+#: How the tokenizer splits plain lower-case text, and characters that Python alone takes for white space.
+_WORDS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 _NO_SPACE = re.compile(r"[\x1c-\x1f]")
 _SOLID = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
 
@@ -44,10 +44,29 @@ class Merger:
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         ids = self.vocabulary
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._codes = {pair: rank << 32 | merged for pair, (rank, merged) in self.merges.items()}
 
     def ids(self, word: str) -> list[int]:
         """Merge the pair of lowest rank, the leftmost first, until none is left."""
         parts = [*map(self.vocabulary.__getitem__, word[:-1]), self.vocabulary[word[-1] + self.suffix]]
+        return self._short(parts) if len(parts) < 100 else self._long(parts)
+
+    def _short(self, parts: list[int]) -> list[int]:
+        """Look through all pairs after each merge."""
+        code, none = self._codes.get, 1 << 62
+        codes = [code(pair, none) for pair in zip(parts, parts[1:])]
+        while codes and (best := min(codes)) < none:
+            k = codes.index(best)
+            parts[k : k + 2] = [best & 0xFFFFFFFF]
+            del codes[k]
+            if k:
+                codes[k - 1] = code((parts[k - 1], parts[k]), none)
+            if k < len(codes):
+                codes[k] = code((parts[k], parts[k + 1]), none)
+        return parts
+
+    def _long(self, parts: list[int]) -> list[int]:
+        """Keep the pairs in a heap, so that the time doesn't grow with the square of the length."""
         following, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         merges, end = self.merges, len(parts)
         waiting = [(*merges[pair], k) for k, pair in enumerate(zip(parts, parts[1:])) if pair in merges]
@@ -83,8 +102,8 @@ class WordEncoder:
 
     def words(self, part: str) -> list[str]:
         """Words of a text without white space, in the tokenizer's byte alphabet."""
-        if part.isascii() and part.isprintable():
-            return _ASCII.findall(part.lower())
+        if PLAIN.fullmatch(part):
+            return [*map(byte_letters, _WORDS.findall(part.lower()))]
         normal = self._tokenizer.normalizer.normalize_str(part)
         return [word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
@@ -94,7 +113,7 @@ class WordEncoder:
         found = self._lexicon.find([w.encode() for w in distinct]) if self._lexicon and distinct else [None] * len(distinct)
         ids = {w: f if f is not None else np.array(self._merger.ids(w), "<u4").tobytes() for w, f in zip(distinct, found)}
         for part, words in split.items():
-            self._known[part] = b"".join([ids[w] for w in words])
+            self._known[part] = ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers."""
