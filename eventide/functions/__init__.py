@@ -7,15 +7,11 @@ from eventide.functions.strings import (
     string_hash_code,
     utf16_length,
 )
-from eventide.functions.time import epoch_window_start, millis, window_bounds
 
 __all__ = [
-    "epoch_window_start",
     "java_split",
-    "millis",
     "register_string_hash_code",
     "strict_bigint",
     "string_hash_code",
     "utf16_length",
-    "window_bounds",
 ]

@@ -32,17 +32,6 @@ def java_split(col: Column, sep: str) -> Column:
     )
 
 
-def split_fields(col: Column, sep: str) -> Column:
-    """Fields of a delimited line, empty fields at the end dropped.
-
-    Cheaper than :func:`java_split` (one replace, one split) and identical except
-    that a line of only separators gives one empty field instead of none, which no
-    field-count check can tell apart.
-    """
-    pat = _quote(sep)
-    return F.split(F.regexp_replace(col, f"(?:{pat})+\\z", ""), pat, -1)
-
-
 def strict_bigint(col: Column) -> Column:
     """``col`` as a bigint when it is a decimal integer within range, else NULL."""
     return F.when(col.rlike(DECIMAL_INTEGER), col.try_cast("bigint"))

@@ -19,30 +19,6 @@ def micros(duration: str | int) -> int:
     return int(float(num) * _UNITS[unit.lower()])
 
 
-def millis(duration: str | int) -> int:
-    return micros(duration) // 1000
-
-
-def epoch_window_start(ts: Column, size: str | int, offset_slides: Column | int = 0, slide: str | int | None = None) -> Column:
-    """Start of the epoch-aligned window of length ``slide`` (default ``size``) holding ``ts``."""
-    step = micros(slide if slide is not None else size)
-    us = F.unix_micros(ts)
-    start = us - F.pmod(us, F.lit(step))
-    if not (isinstance(offset_slides, int) and offset_slides == 0):
-        start = start - F.lit(step) * offset_slides
-    return F.timestamp_micros(start)
-
-
-def window_bounds(start: Column, size: str | int) -> Column:
-    """End of a window that starts at ``start``."""
-    return F.timestamp_micros(F.unix_micros(start) + F.lit(micros(size)))
-
-
-def plus(ts: Column, duration: str | int) -> Column:
-    """``ts`` shifted by a fixed duration, computed on microseconds."""
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(micros(duration)))
-
-
 def bucket_index(ts: Column, length: str | int) -> Column:
     """Epoch-aligned bucket number of ``ts`` for buckets of ``length``."""
     us = F.unix_micros(ts)

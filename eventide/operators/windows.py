@@ -33,11 +33,6 @@ def window_aggregate(
     return tumble(df, size, ts_col).groupBy(*keys, "window_start", "window_end").agg(*aggs)
 
 
-def exact_mean(col: str) -> Column:
-    """Mean of a double column summed exactly as decimals, so the result does not depend on row order."""
-    return F.sum(F.col(col).cast("decimal(38,10)")).cast("double") / F.count(col)
-
-
 def sliding_count(
     df: DataFrame, keys: Sequence[str], size: str | int, slide: str | int, ts_col: str = "ts", name: str = "cnt"
 ) -> DataFrame:

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import sliding_count
+from eventide.session import job_folder
 from eventide.sources.parsers import accepted, parse_access_log
+from eventide.sources.sinks import write_apart
 from eventide.sources.tables import read_table
 
 HOT_URLS_SIZE, HOT_URLS_SLIDE, HOT_URLS_N = "1 minute", "5 seconds", 3
 
 
-def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log line parsed; rejected lines flagged with a reason."""
-    return parse_access_log(read_table(spark, data_dir, "access_log_lines"))
+def access_log_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every log line parsed; rejected lines flagged with a reason.
+
+    Accepted and rejected lines are written apart under ``folder`` (default: a new job folder).
+    """
+    return write_apart(parse_access_log(read_table(spark, data_dir, "access_log_lines")), "is_valid", folder or job_folder(spark, "access-log-ingest"))
 
 
 def rank_urls(requests: DataFrame, size: str = HOT_URLS_SIZE, slide: str = HOT_URLS_SLIDE, n: int = HOT_URLS_N) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import sliding_count, tumble
+from eventide.session import job_folder
 from eventide.sources.parsers import accepted, parse_behavior
+from eventide.sources.sinks import write_apart
 from eventide.sources.tables import read_table
 
 HOT_ITEMS_SIZE, HOT_ITEMS_SLIDE, HOT_ITEMS_N = "1 hour", "5 minutes", 3
@@ -18,9 +20,12 @@ BLOOM_BITS = 9_585_059
 BLOOM_HASHES = 7
 
 
-def behavior_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """behavior_ingest: every behaviour line parsed, rejected lines flagged with a reason."""
-    return parse_behavior(read_table(spark, data_dir, "behavior_lines"))
+def behavior_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """behavior_ingest: every behaviour line parsed, rejected lines flagged with a reason.
+
+    Accepted and rejected lines are written apart under ``folder`` (default: a new job folder).
+    """
+    return write_apart(parse_behavior(read_table(spark, data_dir, "behavior_lines")), "is_valid", folder or job_folder(spark, "behavior-ingest"))
 
 
 def page_view_rows(spark: SparkSession, data_dir: str, columns=("user_id", "item_id", "ts")) -> DataFrame:
@@ -44,12 +49,17 @@ def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_ITEMS_VIEW = "behavior_page_views"
 
 HOT_ITEMS_SPARK_SQL = f"""
-SELECT window_start, window_end, item_id, cnt, CAST(rnk AS INT) AS rnk FROM (
-  SELECT window.start AS window_start, window.end AS window_end, item_id, count(*) AS cnt,
-         row_number() OVER (PARTITION BY window.end ORDER BY count(*) DESC, item_id) AS rnk
-  FROM {HOT_ITEMS_VIEW}
-  GROUP BY window(ts, '1 hour', '5 minutes'), item_id
-) WHERE rnk <= 3
+WITH panes AS (
+  SELECT item_id, window.start AS pane, count(*) AS n
+  FROM {HOT_ITEMS_VIEW} GROUP BY window(ts, '5 minutes'), item_id
+), starts AS (
+  SELECT item_id, n, explode(transform(sequence(0, 11), k -> pane - make_dt_interval(0, 0, 5 * k))) AS window_start FROM panes
+), counts AS (
+  SELECT window_start, item_id, sum(n) AS cnt FROM starts GROUP BY window_start, item_id
+)
+SELECT window_start, window_start + INTERVAL '1' HOUR AS window_end, item_id, cnt, CAST(rnk AS INT) AS rnk
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, item_id) AS rnk FROM counts)
+WHERE rnk <= 3
 """
 
 

@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from eventide.functions.time import micros
 from eventide.operators.watermarks import flag_closed_window, flag_late_rows, with_union_watermark, with_watermark_column
 from eventide.operators.windows import tumble
+from eventide.session import job_folder
 from eventide.sources.parsers import accepted, parse_keyed_times
+from eventide.sources.sinks import write_apart
 from eventide.sources.tables import read_table
 
 
-def keyed_times_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every 'key seconds' line parsed; rejected lines flagged with a reason."""
-    return parse_keyed_times(read_table(spark, data_dir, "keyed_time_lines"))
+def keyed_times_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every 'key seconds' line parsed; rejected lines flagged with a reason.
+
+    Accepted and rejected lines are written apart under ``folder`` (default: a new job folder).
+    """
+    return write_apart(parse_keyed_times(read_table(spark, data_dir, "keyed_time_lines")), "is_valid", folder or job_folder(spark, "keyed-times-ingest"))
 
 
 def keyed_events(spark: SparkSession, data_dir: str, columns=("line_no", "feed", "key", "ts")) -> DataFrame:
@@ -47,15 +52,10 @@ def late_rows(events: DataFrame, delay: str | int = 0) -> DataFrame:
     return marked.withColumn("is_late", flag_late_rows(marked))
 
 
-def late_rows_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time and late events, flagged; write_split() sends them to separate outputs."""
-    return late_rows(keyed_events(spark, data_dir)).select("line_no", "key", "ts", "is_late")
-
-
-def write_split(flagged: DataFrame, main_path: str, late_path: str, flag: str = "is_late", mode: str = "overwrite") -> None:
-    """Write flagged rows to a main and a late (side) output."""
-    flagged.where(~F.col(flag)).drop(flag).write.mode(mode).parquet(main_path)
-    flagged.where(F.col(flag)).drop(flag).write.mode(mode).parquet(late_path)
+def late_rows_split(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """On-time and late events, flagged, and written apart under ``folder`` (default: a new job folder)."""
+    rows = late_rows(keyed_events(spark, data_dir)).select("line_no", "key", "ts", "is_late")
+    return write_apart(rows, "is_late", folder or job_folder(spark, "late-rows"))
 
 
 def closed_window_rows(events: DataFrame, size: str | int, delay: str | int) -> DataFrame:
@@ -69,9 +69,18 @@ def count_open_windows(events: DataFrame, size: str | int, delay: str | int) ->
     return kept.groupBy("key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def late_windows_split(spark: SparkSession, data_dir: str, size: str = "10 seconds", delay: str | int = 0) -> DataFrame:
-    """Counts per key and 10 s window; lines of closed windows go to the late output instead."""
-    return count_open_windows(keyed_events(spark, data_dir), size, delay)
+def late_windows_split(
+    spark: SparkSession, data_dir: str, size: str = "10 seconds", delay: str | int = 0, folder: str | None = None
+) -> DataFrame:
+    """Counts per key and 10 s window; lines of closed windows go to the late output instead.
+
+    Lines are written apart under ``folder`` (default: a new job folder), those of closed
+    windows with ``is_late=true``.
+    """
+    rows = closed_window_rows(keyed_events(spark, data_dir), size, delay)
+    columns = ["line_no", "key", "ts", "window_start", "window_end", "is_late"]
+    written = write_apart(rows.select(columns), "is_late", folder or job_folder(spark, "late-windows"))
+    return written.where(~F.col("is_late")).groupBy("key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def late_window_lines(spark: SparkSession, data_dir: str, size: str = "10 seconds", delay: str | int = 0) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from eventide.operators import joins, stateful
 from eventide.operators.prefix import prefix_aggregate, range_bucket
 from eventide.operators.ranking import top_k_values
-from eventide.operators.windows import exact_mean, window_aggregate
+from eventide.operators.windows import window_aggregate
+from eventide.session import job_folder
+from eventide.sources.sinks import write_apart
 from eventide.sources.tables import read_table
 
 READINGS_VIEW = "sensor_readings_view"
@@ -26,7 +28,7 @@ def window_min_temp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_avg_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature per sensor in each 5 s window."""
-    out = window_aggregate(readings(spark, data_dir), ["sensor_id"], "5 seconds", [exact_mean("temp").alias("avg_temp")])
+    out = window_aggregate(readings(spark, data_dir), ["sensor_id"], "5 seconds", [F.avg("temp").alias("avg_temp")])
     return out.select("sensor_id", "window_start", "window_end", "avg_temp")
 
 
@@ -124,14 +126,13 @@ def route(df: DataFrame, routes: dict) -> DataFrame:
     return df.select(F.explode(F.array_compact(F.array(*tags))).alias("route"), *df.columns)
 
 
-def temp_side_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main output plus freezing (< 32) and hot (> 100) side outputs, as one routed table."""
-    return route(readings(spark, data_dir), temperature_routes()).select("route", "seq", "sensor_id", "ts", "temp")
+def temp_side_outputs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Main output plus freezing (< 32) and hot (> 100) side outputs.
 
-
-def write_routes(routed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write each route to its own output folder (``route=<name>``)."""
-    routed.write.mode(mode).partitionBy("route").parquet(path)
+    Each route is written to its own subfolder of ``folder`` (default: a new job folder).
+    """
+    rows = route(readings(spark, data_dir), temperature_routes()).select("route", "seq", "sensor_id", "ts", "temp")
+    return write_apart(rows, "route", folder or job_folder(spark, "temperature-routes"))
 
 
 def changelog(df: DataFrame, keys: list[str], order: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,11 +32,16 @@ def latest_temp_upsert(
     return rows
 
 
+def decimal_text(col: str) -> Column:
+    """Shortest decimal text of a double, without an exponent where 38 digits hold it."""
+    text = F.col(col).cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def latest_temp_kv(spark: SparkSession, data_dir: str, client: Callable[[], Any] | None = None, name: str = "sensor") -> DataFrame:
     """Each sensor's latest temperature as text in the key-value hash 'sensor'."""
-    rows = latest_temperatures(spark, data_dir).select(
-        F.col("sensor_id").alias("field"), F.col("temp").cast("string").alias("value")
-    )
+    rows = latest_temperatures(spark, data_dir).select(F.col("sensor_id").alias("field"), decimal_text("temp").alias("value"))
     if client is not None:
         write_hash(rows, name, "field", "value", client)
     return rows

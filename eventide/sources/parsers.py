@@ -3,7 +3,7 @@
 Each parser keeps every input line (``columns`` names the parsed columns a
 caller needs, so the rest are neither read nor built): accepted lines carry typed fields, rejected
 lines carry NULL fields, ``is_valid = false`` and a short reason in ``error``.
-``split_accepted`` writes the two groups apart (accepted rows and a quarantine).
+The ingest jobs write the two groups apart (accepted rows and a quarantine).
 """
 
 from __future__ import annotations
@@ -146,9 +146,3 @@ def parse_keyed_times(lines: DataFrame, columns=None) -> DataFrame:
 def accepted(parsed: DataFrame) -> DataFrame:
     """Only the accepted rows, without the validity columns."""
     return parsed.where(F.col("is_valid")).drop("is_valid", "error")
-
-
-def split_accepted(parsed: DataFrame, accepted_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
-    """Write accepted rows to one Parquet table and rejected lines (line_no, error) to a quarantine table."""
-    accepted(parsed).write.mode(mode).parquet(accepted_path)
-    parsed.where(~F.col("is_valid")).select("line_no", "error").write.mode(mode).parquet(quarantine_path)

@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], values: Sequence[str], order: str) -> DataFrame:
     """One row per key holding ``values`` of its row with the highest ``order`` (a map-side reducible aggregate)."""
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(order)).alias("__latest")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__latest.{v}").alias(v) for v in values])
+    return df.groupBy(*keys).agg(*[F.max_by(v, order).alias(v) for v in values])
+
+
+def write_apart(rows: DataFrame, by: str, folder: str) -> DataFrame:
+    """Write rows to one subfolder of the new ``folder`` per value of ``by``, and return what it then holds."""
+    rows.write.partitionBy(by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
 def _batches(rows: Iterable, size: int):
@@ -135,8 +140,17 @@ def publish_lines(df: DataFrame, servers: str, topic: str, value_col: str = "val
     )
 
 
+def topic_line_number(timestamp: Column, partition: Column, offset: Column) -> Column:
+    """A number that puts messages of all partitions in the order of their timestamps.
+
+    Within a millisecond, up to 4,096 messages of each of 1,024 partitions stay apart.
+    """
+    within = F.pmod(offset, F.lit(1 << 12)) * F.lit(1 << 10) + F.pmod(partition.cast("bigint"), F.lit(1 << 10))
+    return F.unix_millis(timestamp) * F.lit(1 << 22) + within
+
+
 def read_topic_lines(spark, servers: str, topic: str, starting: str = "earliest", streaming: bool = True) -> DataFrame:
-    """Messages of a Kafka topic as text lines (line_no from partition and offset), earliest first by default."""
+    """Messages of a Kafka topic as text lines (line_no in order of their timestamps), earliest first by default."""
     reader = spark.readStream if streaming else spark.read
     raw = (
         reader.format("kafka")
@@ -146,6 +160,6 @@ def read_topic_lines(spark, servers: str, topic: str, starting: str = "earliest"
         .load()
     )
     return raw.select(
-        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("line_no"),
+        topic_line_number(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("line_no"),
         F.col("value").cast("string").alias("value"),
     )

@@ -105,10 +105,14 @@ def stream_table(
 ) -> DataFrame:
     """Parquet files of table ``name`` under ``path`` as a streaming source, consumed as they appear.
 
-    ``glob`` selects file names (default ``<name>.parquet``).  Files are consumed
-    in arrival order, one micro-batch per ``max_files_per_trigger`` files.
+    The table is ``<name>.parquet``, a file or a folder of part files; ``glob`` selects
+    files right under ``path`` instead.  Files are consumed in arrival order, one
+    micro-batch per ``max_files_per_trigger`` files.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if glob:
+        return reader.option("pathGlobFilter", glob).parquet(path)
+    # As a pattern, the path may name a single file, which a stream takes no other way.
+    return reader.parquet(f"{path.rstrip('/')}/{{{name}.parquet}}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,9 +24,8 @@ class BatchLedger:
         """High-water marks by batch id: read once from disk (for a resumed job), then kept current."""
         if self._marks is None:
             self._marks = {}
-            if os.path.isdir(self._root("marks")) or self.folder.startswith(("hdfs:", "s3", "gs:", "abfs")):
-                for r in self.read("marks", _MARKS).collect():
-                    self._marks[r["batch_id"]] = r["high_us"]
+            for r in self.read("marks", _MARKS).collect():
+                self._marks[r["batch_id"]] = r["high_us"]
         return self._marks
 
     def _root(self, name: str) -> str:
@@ -35,14 +35,14 @@ class BatchLedger:
         df.write.mode("overwrite").parquet(os.path.join(self._root(name), f"batch_id={batch_id}"))
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """All partitions written so far, with a ``batch_id`` column."""
+        """All partitions written so far, with a ``batch_id`` column; none if nothing was written yet."""
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
         root = self._root(name)
-        if not os.path.isdir(root) and not root.startswith(("hdfs:", "s3", "gs:", "abfs")):
-            return self.spark.createDataFrame([], full)
         try:
             return self.spark.read.schema(full).option("basePath", root).parquet(root)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], full)
 
     def high_before(self, batch_id: int) -> int | None:
