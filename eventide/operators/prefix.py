@@ -53,14 +53,20 @@ def prefix_aggregate(
     """Add, per row, an aggregate of ``values`` over the rows before it in ``order``.
 
     ``values`` maps an output name to ``(expression, how)`` with ``how`` in
-    ``max``, ``min`` or ``sum``.  Rows are compared within ``keys``.  ``bucket``
+    ``max``, ``min`` or ``sum``.  Rows are compared within ``keys``, where NULL is a
+    key like any other.  ``bucket``
     must be non-decreasing along ``order`` within a key.  With ``inclusive`` the
     row itself is included.  NULL inputs are ignored; the result is NULL when no
     earlier row has a value (``sum`` gives 0).
     """
-    keys = list(keys)
     b = "__bucket"
     work = df.withColumn(b, bucket)
+    if keys:
+        # A struct of the keys is equal to itself in the join below even where a key is NULL.
+        work = work.withColumn("__keys", F.struct(*keys))
+        keys = ["__keys"]
+    else:
+        keys = []
     for name, (expr, _) in values.items():
         work = work.withColumn(f"__v_{name}", expr)
 
@@ -87,7 +93,7 @@ def prefix_aggregate(
         else:
             res = combine[how](inner, prev)
         out = out.withColumn(name, res)
-    drop = [b] + [c for c in out.columns if c.startswith(("__v_", "__in_", "__c_"))]
+    drop = [b, *keys] + [c for c in out.columns if c.startswith(("__v_", "__in_", "__c_"))]
     return out.drop(*drop)
 
 

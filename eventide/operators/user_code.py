@@ -4,9 +4,9 @@
   batches of rows (map, filter and flat-map in one).
 * :func:`apply_to_groups` hands a pandas function whole groups, several at a
   time, streaming through rows sorted inside each partition.
-* :func:`table_aggregate` runs a many-rows-in, many-rows-out group function in
-  two phases (bounded chunks of each key, then the key) when the function can
-  be re-applied to its own output, as top-k can.
+* :func:`table_aggregate` runs a many-rows-in, many-rows-out group function where
+  the rows lie first and then per key, when the function can be re-applied to its
+  own output, as top-k can.
 * :func:`register_mean_aggregate` registers a user-defined mean for SQL as a
   partial accumulator (sum, count) and a merge.
 """
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from eventide.operators.prefix import range_bucket
-
 PandasFn = Callable[[pd.DataFrame], pd.DataFrame]
 
 
@@ -62,8 +60,10 @@ def apply_to_groups(
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = pdf.iloc[-1][group]
-            tail = (pdf[group] == last.values).all(axis=1)
+            tail = pd.Series(True, index=pdf.index)
+            for name in group:
+                last = pdf[name].iloc[-1]
+                tail &= pdf[name].isna() if pd.isna(last) else pdf[name] == last
             # the last group may continue in the next batch; keep it back
             done, carry = pdf[~tail], pdf[tail]
             if len(done):
@@ -84,28 +84,16 @@ def table_aggregate(
     fn: PandasFn,
     schema: T.StructType | str,
     *,
-    order_col: str | None = None,
-    chunk_rows: int = 1 << 20,
+    reapplicable: bool = False,
 ) -> DataFrame:
     """Apply a table aggregate ``fn`` (rows of one or more groups in, result rows out) per key.
 
     ``fn`` receives frames with complete groups of ``keys`` and must return rows
-    with the same key columns.  With ``order_col`` given, ``fn`` must be
-    re-applicable to its own output (top-k is): it first runs on bounded chunks of
-    each key (ranges of ``order_col``), then on the union of the chunk results, so
-    no key's full history meets in one call.
+    with the same key columns.  A ``reapplicable`` function gives the same result on
+    its own output as on the rows behind it (top-k does): it runs on every batch of
+    rows before they are shuffled, so that only its results move and meet per key.
     """
-    if order_col is None:
-        return apply_to_groups(df, keys, fn, schema)
-    chunk = range_bucket(df, order_col, chunk_rows)
-    staged = df.withColumn("__chunk", chunk)
-
-    def partial(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [fn(g.drop(columns="__chunk")) for _, g in pdf.groupby("__chunk", sort=False)]
-        return pd.concat(parts, ignore_index=True) if parts else pdf.iloc[0:0]
-
-    part_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    partials = apply_to_groups(staged, [*keys, "__chunk"], partial, part_schema)
+    partials = map_rows(df, fn, schema) if reapplicable else df
     return apply_to_groups(partials, keys, fn, schema)
 
 

@@ -14,10 +14,8 @@ from eventide.sources.tables import read_table
 
 HOT_ITEMS_SIZE, HOT_ITEMS_SLIDE, HOT_ITEMS_N = "1 hour", "5 minutes", 3
 
-# Membership filter sized for 1,000,000 users at a 1 % false-positive rate:
-# bits = ceil(-n ln p / (ln 2)^2) and hashes = round(bits / n * ln 2).
-BLOOM_BITS = 9_585_059
-BLOOM_HASHES = 7
+# A filter of one hash: 1,000,000 users set fewer than 1 % of its bits, which is then its false-positive rate.
+FILTER_BITS = 1 << 27
 
 
 def behavior_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -93,35 +91,15 @@ def unique_visitors_hll(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
     return hourly.groupBy("window_start", "window_end").agg(F.approx_count_distinct("user_id", rsd).alias("uv"))
 
 
-def bloom_count(
-    rows: DataFrame, group: list[str], member: str, order: str, bits: int = BLOOM_BITS, hashes: int = BLOOM_HASHES
-) -> DataFrame:
-    """Members counted as a membership filter would count them when fed in ``order``.
+def unique_visitors_bloom(spark: SparkSession, data_dir: str, bits: int = FILTER_BITS) -> DataFrame:
+    """Hourly unique visitors through a membership filter: may undercount, never overcounts.
 
-    A member adds one unless the filter already reports it, i.e. unless every one
-    of its bit positions was set by members that arrived earlier.  Equivalently a
-    member counts when it is the earliest arrival at one of its positions, so the
-    filter is evaluated as a distributed min-by per (group, position) instead of
-    a sequential loop; the count never exceeds the exact distinct count.
+    With one hash, a user is new to the filter exactly if they set a bit first. So the count is
+    the number of bits set, in whatever order users come, and an hour never needs more than ``bits``.
     """
-    firsts = rows.groupBy(*group, member).agg(F.min(order).alias("__first"))
-    m = F.lit(bits)
-    h1 = F.pmod(F.xxhash64(F.col(member)), m)
-    h2 = F.pmod(F.hash(F.col(member)).cast("bigint"), m) + F.lit(1)
-    positions = F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)), lambda i: F.pmod(h1 + i.cast("bigint") * h2, m))
-    winners = (
-        firsts.select(*group, member, "__first", F.explode(positions).alias("__bit"))
-        .groupBy(*group, "__bit")
-        .agg(F.min_by(member, "__first").alias("__winner"))
-    )
-    return winners.groupBy(*group).agg(F.count_distinct("__winner").alias("uv"))
-
-
-def unique_visitors_bloom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly unique visitors through a membership filter: may undercount, never overcounts."""
-    hourly = tumble(page_view_rows(spark, data_dir, ["line_no", "user_id", "ts"]), "1 hour")
-    out = bloom_count(hourly, ["window_start", "window_end"], "user_id", "line_no")
-    return out.select("window_start", "window_end", "uv")
+    hourly = tumble(page_view_rows(spark, data_dir, ["user_id", "ts"]), "1 hour")
+    bit = F.pmod(F.xxhash64("user_id"), F.lit(bits)).cast("int")
+    return hourly.groupBy("window_start", "window_end").agg(F.count_distinct(bit).alias("uv"))
 
 
 # --- Reference statements (DuckDB) used by the tests -------------------------------------------

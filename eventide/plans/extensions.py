@@ -82,9 +82,9 @@ def top_two(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def table_aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user table aggregate (top two temperatures) applied per sensor, in bounded chunks first."""
-    readings = read_table(spark, data_dir, "sensor_readings").select("seq", "sensor_id", "temp")
-    return table_aggregate(readings, ["sensor_id"], top_two, TOP2_SCHEMA, order_col="seq")
+    """A user table aggregate (top two temperatures) applied to batches of readings, then per sensor."""
+    readings = read_table(spark, data_dir, "sensor_readings").select("sensor_id", "temp")
+    return table_aggregate(readings, ["sensor_id"], top_two, TOP2_SCHEMA, reapplicable=True)
 
 
 WINDOW_SCHEMA = (

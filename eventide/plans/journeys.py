@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.time import bucket_index
+from eventide.operators.prefix import prefix_aggregate
+from eventide.operators.ranking import top_n
 from eventide.operators.windows import tumble
 from eventide.plans.behavior import BEHAVIOR_INGEST_SQL
 from eventide.sources.parsers import accepted, parse_behavior
@@ -32,6 +35,22 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_items(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """For each item, the ``n`` items that its viewers most often open next.
+
+    A user's views are followed hour by hour, with the last view of earlier hours carried in,
+    so that a very active user is spread over many tasks.
+    """
+    views = behavior_events(spark, data_dir, "line_no", "user_id", "item_id", "behavior", "ts").where("behavior = 'pv'")
+    order = ["ts", "line_no", "item_id"]
+    steps = prefix_aggregate(
+        views, order, {"before": (F.struct(*order), "max")}, keys=["user_id"], bucket=bucket_index(F.col("ts"), "1 hour")
+    ).select(F.col("before.item_id").alias("item_id"), F.col("item_id").alias("next_item_id"))
+    counts = steps.where("item_id <> next_item_id").groupBy("item_id", "next_item_id").agg(F.count("*").alias("cnt"))
+    ranked = top_n(counts, ["item_id"], [F.desc("cnt"), F.asc("next_item_id")], n)
+    return ranked.select("item_id", "next_item_id", "cnt", F.col("rnk").cast("int").alias("rnk"))
+
+
 def user_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each user's visits: lines no more than the gap apart, with their items and purchases.
 
@@ -131,3 +150,12 @@ SELECT time_bucket(INTERVAL 1 HOUR, t) AS window_start, time_bucket(INTERVAL 1 H
        quantile_cont((epoch_us(paid) - epoch_us(t)) / 1e6, 0.5) AS median_pay_s
 FROM after GROUP BY ALL
 """
+
+NEXT_ITEMS_SQL = f"""
+WITH views AS (SELECT * FROM ({BEHAVIOR_INGEST_SQL}) WHERE is_valid AND behavior = 'pv'),
+steps AS (
+  SELECT item_id, lead(item_id) OVER (PARTITION BY user_id ORDER BY ts, line_no, item_id) AS next_item_id FROM views),
+counts AS (SELECT item_id, next_item_id, count(*) AS cnt FROM steps WHERE item_id <> next_item_id GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY cnt DESC, next_item_id) AS INTEGER) AS rnk
+FROM counts QUALIFY rnk <= 3
+"""

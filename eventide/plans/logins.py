@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import bucket_index
 from eventide.operators.patterns import consecutive_matches
+from eventide.operators.prefix import prefix_aggregate
+from eventide.operators.sequence import materialize
 from eventide.operators.stateful import failure_bursts
 from eventide.sources.tables import read_table
 
@@ -45,6 +48,28 @@ def login_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_bursts(logins(spark, data_dir), "user_id", "success", FAIL_WITHIN, 2)
 
 
+def account_takeovers(spark: SparkSession, data_dir: str, min_fails: int = 3) -> DataFrame:
+    """Successful logins right after ``min_fails`` failures or more, from an address new to the user.
+
+    Rows are numbered per user, and every run of failures is known by its first row. Both passes go
+    hour by hour with earlier hours carried in, so that a user under attack is spread over many tasks.
+    """
+    hour, order = bucket_index(F.col("ts"), "1 hour"), ["ts", "seq", "event_type", "ip"]
+    before = {"n_before": (F.lit(1), "sum"), "last": (F.struct(*order), "max")}
+    rows = materialize(prefix_aggregate(logins(spark, data_dir).select("user_id", *order), order, before, keys=["user_id"], bucket=hour))
+    after_fail = F.coalesce(F.col("last.event_type") == "fail", F.lit(False))
+    run_start = F.when((F.col("event_type") == "fail") & ~after_fail, F.struct("n_before", "ts"))
+    runs = prefix_aggregate(rows, ["n_before"], {"run": (run_start, "max")}, keys=["user_id"], bucket=hour)
+    n_fails = (F.col("n_before") - F.col("run.n_before")).alias("n_fails")
+    after_run = runs.where((F.col("event_type") == "success") & after_fail & F.col("ip").isNotNull()).select(
+        "seq", "user_id", "ts", "ip", n_fails, F.col("run.ts").alias("first_fail_ts")
+    )
+    addresses = rows.where("event_type = 'success'").groupBy(F.col("user_id").alias("user"), F.col("ip").alias("address"))
+    first_use = addresses.agg(F.min(F.struct("ts", "seq")).alias("first_use"))
+    same = F.col("user_id").eqNullSafe(F.col("user")) & (F.col("ip") == F.col("address")) & (F.struct("ts", "seq") == F.col("first_use"))
+    return after_run.where(F.col("n_fails") >= min_fails).join(first_use, same, "left_semi")
+
+
 # --- Reference statements (DuckDB) used by the tests -------------------------------------------
 
 def _triples_sql(where: str) -> str:
@@ -61,3 +86,18 @@ WHERE event_type = 'fail' AND t1 = 'fail' AND t2 = 'fail' AND ts2 - ts < INTERVA
 
 LOGIN_FAIL_CONSECUTIVE_SQL = _triples_sql("")
 LOGIN_FAIL_REPEATED_SQL = _triples_sql("WHERE event_type = 'fail'")
+
+ACCOUNT_TAKEOVERS_SQL = """
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, seq, event_type, ip NULLS FIRST) AS n FROM login_events),
+runs AS (
+  SELECT *, coalesce(max(CASE WHEN event_type IS DISTINCT FROM 'fail' THEN n END)
+                     OVER (PARTITION BY user_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS other
+  FROM numbered)
+SELECT seq, user_id, ts, ip, n - other - 1 AS n_fails,
+       (SELECT f.ts FROM numbered f WHERE f.user_id IS NOT DISTINCT FROM r.user_id AND f.n = r.other + 1) AS first_fail_ts
+FROM runs r
+WHERE event_type = 'success' AND n - other > 3 AND ip IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM numbered e
+  WHERE e.user_id IS NOT DISTINCT FROM r.user_id AND e.event_type = 'success' AND e.ip = r.ip AND e.n < r.n)
+"""

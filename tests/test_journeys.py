@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.plans import journeys
+from eventide.plans import journeys, logins
 from tests.compare import assert_same
 
 CASES = [
@@ -10,6 +10,8 @@ CASES = [
     (journeys.user_visits, journeys.USER_VISITS_SQL),
     (journeys.install_attribution, journeys.INSTALL_ATTRIBUTION_SQL),
     (journeys.hourly_order_report, journeys.HOURLY_ORDER_REPORT_SQL),
+    (journeys.next_items, journeys.NEXT_ITEMS_SQL),
+    (logins.account_takeovers, logins.ACCOUNT_TAKEOVERS_SQL),
 ]
 
 
