@@ -236,14 +236,22 @@ def reconcile(left: DataFrame, right: DataFrame, key: str = "order_id", toleranc
     (ts, side, seq) order, left before right at equal times.  Every input row
     appears in exactly one output row with status matched, left_only or right_only.
     """
-    tol = micros(tolerance)
     both = left.select(F.col(key).alias("k"), "seq", "ts", F.lit(0).alias("side"), F.lit(None).cast("string").alias("channel")).unionByName(
         right.select(F.col(key).alias("k"), "seq", "ts", F.lit(1).alias("side"), "channel")
     )
+    return match_segments(pending_segments(both, tolerance), key, tolerance)
+
+
+def pending_segments(both: DataFrame, tolerance: str | int) -> DataFrame:
+    """Rows (k, seq, ts, side, channel) of both sides with their ``segment``: no row of another one can match them."""
     both = materialize(previous_row(both, ["k"], [], ts="ts", seq="seq", name="__p"))
-    both = segments(both, ["k"], gap_starts("__p", tol)).select(
-        "k", "seq", F.unix_micros("ts").alias("ts_us"), "side", "channel", "segment"
-    )
+    return segments(both, ["k"], gap_starts("__p", tolerance)).select("k", "seq", "ts", "side", "channel", "segment")
+
+
+def match_segments(both: DataFrame, key: str, tolerance: str | int) -> DataFrame:
+    """Match the rows of :func:`pending_segments` within each segment."""
+    tol = micros(tolerance)
+    both = both.select("k", "seq", F.unix_micros("ts").alias("ts_us"), "side", "channel", "segment")
     schema = T.StructType(
         [
             T.StructField("k", T.StringType()),

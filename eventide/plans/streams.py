@@ -16,16 +16,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from eventide.functions.time import micros
 from eventide.operators.ranking import top_n
 from eventide.plans.access import ACCESS_PARSED_CTE
 from eventide.plans.behavior import BEHAVIOR_PARSED_CTE
+from eventide.plans.keyed import KEYED_PARSED_CTE, timers
+from eventide.plans.sensors import proctime_window_counts
 from eventide.session import job_folder
-from eventide.sources.parsers import parse_access_log, parse_behavior
+from eventide.sources.parsers import accepted, parse_access_log, parse_behavior, parse_keyed_times
 from eventide.sources.sinks import read_topic_lines
 from eventide.sources.tables import SCHEMAS, stream_table
-from eventide.streaming.keyed import LoginFailures, OrderTimeouts, RisingTemperature
+from eventide.streaming.corrections import COUNT_SCHEMA, KINDS, CorrectedCounts
+from eventide.streaming.keyed import ALERT_SCHEMA, LoginFailures, OrderTimeouts, RisingTemperature
 from eventide.streaming.ledger import BatchLedger
+from eventide.streaming.matching import Matching
 from eventide.streaming.runner import copy_stream, run_batches
 from eventide.streaming.windowed import WindowedCounts
 
@@ -225,50 +231,60 @@ def rising_temp_alert_stream(
     handler = RisingTemperature(ledger)
     run_batches(_source(spark, data_dir, "sensor_readings", glob, max_files_per_trigger), handler, folder)
     handler.flush()
-    from eventide.streaming.keyed import ALERT_SCHEMA
-
     out = ledger.read("output", ALERT_SCHEMA).drop("batch_id")
     return out.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"), "armed_seq")
 
 
+PAIR_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("pay_seq", T.LongType()),
+        T.StructField("pay_ts", T.TimestampType()),
+        T.StructField("receipt_seq", T.LongType()),
+        T.StructField("receipt_ts", T.TimestampType()),
+        T.StructField("channel", T.StringType()),
+    ]
+)
+
+
 def payment_reconciliation_stream(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, tolerance_s: int = 5, wait: str = "2 minutes",
-    glob_orders: str | None = None, glob_receipts: str | None = None,
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, tolerance: str = "5 seconds", wait: str = "2 minutes",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Payments and receipts matched one-to-one as they come; every one of them is in exactly one row."""
+    folder = _folder(spark, folder, "payment_reconciliation_stream")
+    pays = _source(spark, data_dir, "order_events", None, max_files_per_trigger).where(F.col("event_type") == F.lit("pay"))
+    receipts = _source(spark, data_dir, "pay_receipts", None, max_files_per_trigger)
+    both = pays.select(F.col("order_id").alias("k"), "seq", "ts", F.lit(0).alias("side"), F.lit(None).cast("string").alias("channel"))
+    both = both.unionByName(receipts.select(F.col("order_id").alias("k"), "seq", "ts", F.lit(1).alias("side"), "channel"))
+    ledger = BatchLedger(spark, folder)
+    handler = Matching(ledger, "order_id", tolerance, wait)
+    run_batches(both, handler, folder)
+    handler.flush()
+    return ledger.read("output", PAIR_SCHEMA).drop("batch_id")
+
+
+def late_corrections_stream(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, glob: str | None = None,
+    max_files_per_trigger: int | None = None, size: str = "5 seconds", delay: str = "5 seconds", lateness: str = "5 seconds",
 ) -> DataFrame:
-    """Payments and receipts matched continuously by a stream-stream full outer join.
+    """Lines per key and window that came on time, late enough to correct the window's count, or too late.
 
-    A pay and a receipt of the same order match when their times are within the
-    tolerance; unmatched rows are reported once the watermark (``wait`` behind
-    the newest time) shows no partner can still arrive.  Unlike the batch job,
-    every receipt within tolerance pairs with the payment (no one-to-one slots).
+    The counts as published and corrected are in ``published`` under the job's folder, lines too late in ``dropped``.
     """
-    folder = _folder(spark, folder, "payment_reconciliation_stream")
-    pays = (
-        stream_table(spark, data_dir, "order_events", glob_orders)
-        .where(F.col("event_type") == F.lit("pay"))
-        .select(F.col("order_id").alias("pay_order"), F.col("seq").alias("pay_seq"), F.col("ts").alias("pay_ts"))
-        .withWatermark("pay_ts", wait)
-    )
-    receipts = (
-        stream_table(spark, data_dir, "pay_receipts", glob_receipts)
-        .select(F.col("order_id").alias("receipt_order"), F.col("seq").alias("receipt_seq"), F.col("ts").alias("receipt_ts"), "channel")
-        .withWatermark("receipt_ts", wait)
-    )
-    cond = F.expr(
-        f"pay_order = receipt_order AND receipt_ts >= pay_ts - INTERVAL {tolerance_s} SECONDS "
-        f"AND receipt_ts <= pay_ts + INTERVAL {tolerance_s} SECONDS"
-    )
-    joined = pays.join(receipts, cond, "full_outer").select(
-        F.coalesce("pay_order", "receipt_order").alias("order_id"),
-        F.when(F.col("pay_seq").isNotNull() & F.col("receipt_seq").isNotNull(), F.lit("matched"))
-        .when(F.col("pay_seq").isNotNull(), F.lit("left_only"))
-        .otherwise(F.lit("right_only"))
-        .alias("status"),
-        "pay_seq", "pay_ts", "receipt_seq", "receipt_ts", "channel",
-    )
-    out = os.path.join(folder, "output")
-    copy_stream(joined, out, folder)
-    return spark.read.schema(joined.schema).parquet(out)
+    folder = _folder(spark, folder, "late_corrections_stream")
+    ledger = BatchLedger(spark, folder)
+    handler = CorrectedCounts(ledger, size, delay, lateness)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(accepted(parse_keyed_times(batch, columns=["line_no", "key", "ts"])), batch_id)
+
+    run_batches(_source(spark, data_dir, "keyed_time_lines", glob, max_files_per_trigger), handle, folder)
+    handler.flush()
+    counts = ledger.read("counts", COUNT_SCHEMA).groupBy("key", "start_us").agg(*[F.sum(k).alias(k) for k in KINDS])
+    window_end = F.timestamp_micros(F.col("start_us") + F.lit(micros(size))).alias("window_end")
+    return counts.select("key", F.timestamp_micros("start_us").alias("window_start"), window_end, *KINDS)
 
 
 TIMER_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("fire_ts", T.TimestampType())])
@@ -282,9 +298,6 @@ def wallclock_timers_stream(
 
     Every micro-batch is handled at one instant; a key's timers within a batch merge.
     """
-    from eventide.plans.keyed import timers
-    from eventide.sources.parsers import accepted, parse_keyed_times
-
     folder = _folder(spark, folder, "wallclock_timers_stream")
     ledger = BatchLedger(spark, folder)
 
@@ -296,6 +309,33 @@ def wallclock_timers_stream(
     return ledger.read("output", TIMER_SCHEMA).drop("batch_id")
 
 
+PROCTIME_SCHEMA = T.StructType(
+    [
+        T.StructField("window_kind", T.StringType()),
+        T.StructField("sensor_id", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("cnt", T.LongType()),
+    ]
+)
+
+
+def proctime_counts_stream(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Readings per sensor over tumbling and hopping windows of the time at which their micro-batch was handled."""
+    folder = _folder(spark, folder, "proctime_counts_stream")
+    ledger = BatchLedger(spark, folder)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ledger.write(proctime_window_counts(batch, ["sensor_id"]), "output", batch_id)
+
+    run_batches(_source(spark, data_dir, "sensor_readings", glob, max_files_per_trigger), handle, folder)
+    counts = ledger.read("output", PROCTIME_SCHEMA)
+    return counts.groupBy("window_kind", "sensor_id", "window_start", "window_end").agg(F.sum("cnt").alias("cnt"))
+
+
 def append_stream(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, glob: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -308,21 +348,27 @@ def append_stream(
     return spark.read.schema(ids.schema).parquet(out)
 
 
+def start_ingest(
+    spark: SparkSession, data_dir: str, folder: str, *, glob: str | None = None, max_files_per_trigger: int | None = None,
+    until_caught_up: bool = False, every: str = "10 seconds",
+) -> StreamingQuery:
+    """Copy the reading stream into the Parquet table ``table`` under ``folder``, with a checkpoint every ``every``.
+
+    The copy runs until the returned query is stopped, or with ``until_caught_up`` to the end of what is
+    available. A restart with the same ``folder`` neither loses nor repeats rows.
+    """
+    readings = _source(spark, data_dir, "sensor_readings", glob, max_files_per_trigger)
+    return copy_stream(readings, os.path.join(folder, "table"), folder, until_caught_up=until_caught_up, every=every)
+
+
 def checkpointed_ingest(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, glob: str | None = None,
-    max_files_per_trigger: int | None = None, until_caught_up: bool = True, every: str = "10 seconds",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Restartable copy of the reading stream into a Parquet table, checkpointing every ten seconds.
-
-    ``until_caught_up=False`` runs continuously with a trigger (and checkpoint) every
-    ``every``; the default processes what is available and stops.  Either way a
-    restart from the same ``folder`` neither loses nor repeats rows.
-    """
+    """The reading stream's copy as a table, once everything available is in it."""
     folder = _folder(spark, folder, "checkpointed_ingest")
-    out = os.path.join(folder, "table")
-    readings = _source(spark, data_dir, "sensor_readings", glob, max_files_per_trigger)
-    copy_stream(readings, out, folder, until_caught_up=until_caught_up, every=every)
-    return spark.read.schema(SCHEMAS["sensor_readings"]).parquet(out)
+    start_ingest(spark, data_dir, folder, glob=glob, max_files_per_trigger=max_files_per_trigger, until_caught_up=True)
+    return spark.read.schema(SCHEMAS["sensor_readings"]).parquet(os.path.join(folder, "table"))
 
 
 # --- Reference statements (DuckDB) used by the tests -------------------------------------------
@@ -395,3 +441,15 @@ WHERE event_type = 'create' AND NOT (nts IS NOT NULL AND nts - ts < INTERVAL 5 S
 
 APPEND_STREAM_SQL = "SELECT seq, sensor_id FROM sensor_readings"
 CHECKPOINTED_INGEST_SQL = "SELECT seq, sensor_id, ts, temp FROM sensor_readings"
+
+LATE_CORRECTIONS_STREAM_SQL = (
+    "WITH " + KEYED_PARSED_CTE + """,
+lines AS (
+  SELECT key, epoch_ms(ts) // 5000 * 5000 AS start_ms, epoch_ms(max_before) - 5001 AS watermark_ms FROM keyed_wm),
+ages AS (SELECT key, start_ms, coalesce(watermark_ms - (start_ms + 4999), -1) AS past_end_ms FROM lines)
+SELECT key, make_timestamptz(start_ms * 1000) AS window_start, make_timestamptz((start_ms + 5000) * 1000) AS window_end,
+       count(*) FILTER (past_end_ms < 0) AS on_time, count(*) FILTER (past_end_ms BETWEEN 0 AND 4999) AS late,
+       count(*) FILTER (past_end_ms >= 5000) AS dropped
+FROM ages GROUP BY ALL
+"""
+)

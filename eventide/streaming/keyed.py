@@ -44,23 +44,25 @@ def batch_high(stats, m_prev: int | None) -> int | None:
 
 
 class _KeptRows:
-    """Shared steps: drop late rows, keep them per batch, read back the recent ones."""
+    """Shared steps: drop late rows; keep those within the horizon for the next batch, which reads nothing older."""
 
     def __init__(self, ledger: BatchLedger, schema: T.StructType, horizon: str | int, order: str = "seq"):
         self.ledger, self.schema, self.h, self.order = ledger, schema, micros(horizon), order
+        self.kept_schema = T.StructType([*schema.fields, T.StructField("__new", T.BooleanType())])
+
+    def recent(self, batch_id: int | None, high: int | None) -> DataFrame:
+        """Rows kept after a batch that lie within the horizon of its event time."""
+        rows = self.ledger.read_batch("kept", self.kept_schema, batch_id).withColumn("__new", F.lit(False))
+        return rows if high is None else rows.where(F.unix_micros(F.col("ts")) >= F.lit(high - self.h))
 
     def keep(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int | None, int | None]:
         m_prev = self.ledger.high_before(batch_id)
         rows = batch.select(*self.schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
         stats = batch_stats(rows, self.order)
-        self.ledger.write(drop_late(rows, self.order, m_prev, stats=stats), "kept", batch_id)
+        fresh = drop_late(rows, self.order, m_prev, stats=stats).withColumn("__new", F.lit(True))
+        self.ledger.write(self.recent(self.ledger.last_batch(batch_id), m_prev).unionByName(fresh), "kept", batch_id)
         rows.unpersist()
-        high = batch_high(stats, m_prev)
-        recent = self.ledger.read("kept", self.schema).where(F.col("batch_id") <= batch_id)
-        if m_prev is not None:
-            recent = recent.where(F.unix_micros(F.col("ts")) >= F.lit(m_prev - self.h))
-        recent = recent.withColumn("__new", F.col("batch_id") == batch_id).drop("batch_id")
-        return recent, m_prev, high
+        return self.ledger.read_batch("kept", self.kept_schema, batch_id), m_prev, batch_high(stats, m_prev)
 
 
 LOGIN_SCHEMA = T.StructType(
@@ -151,8 +153,7 @@ class OrderTimeouts(_KeptRows):
         high = self.ledger.high_before(FINAL_BATCH)
         if high is None:
             return
-        recent = self.ledger.read("kept", self.schema).where(F.unix_micros(F.col("ts")) >= F.lit(high - self.h))
-        c = self._classified(recent.withColumn("__new", F.lit(False)).drop("batch_id"))
+        c = self._classified(self.recent(self.ledger.last_batch(), high))
         self._write(c.where(~F.col("__soon") & (F.col("__deadline") > F.lit(high))), FINAL_BATCH)
 
 
@@ -197,11 +198,7 @@ class RisingTemperature:
         self.ledger, self.d = ledger, micros(duration)
 
     def _previous_state(self, batch_id: int) -> DataFrame:
-        states = self.ledger.read("state", STATE_SCHEMA).where(F.col("batch_id") < batch_id)
-        last = states.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return self.ledger.spark.createDataFrame([], STATE_SCHEMA)
-        return states.where(F.col("batch_id") == last).drop("batch_id")
+        return self.ledger.read_batch("state", STATE_SCHEMA, self.ledger.last_batch(batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         m_prev = self.ledger.high_before(batch_id)
@@ -253,6 +250,9 @@ class RisingTemperature:
                         else:
                             timer = armer = None
                     state = (r.temp, timer, armer)
+                if out:
+                    yield pd.DataFrame(out, columns=_STEP_SCHEMA.fieldNames())
+                    out = []
             if cur is not None:
                 out.extend(close(cur, state))
             if out:
@@ -262,7 +262,7 @@ class RisingTemperature:
             steps.repartition("sensor_id").sortWithinPartitions("sensor_id", "ts_us", "seq").mapInPandas(run, _STEP_SCHEMA)
         )
         self.ledger.write(stepped, "steps", batch_id)
-        stepped = self.ledger.read("steps", _STEP_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
+        stepped = self.ledger.read_batch("steps", _STEP_SCHEMA, batch_id)
         untouched = prev.join(stepped.select("sensor_id").distinct(), "sensor_id", "left_anti")
         due = F.col("timer_us").isNotNull() & (F.lit(high).cast("bigint") > F.col("timer_us"))
         alerts = stepped.where(F.col("kind") == "alert").select("sensor_id", F.col("a").alias("alert_us"), F.col("b").alias("armed_seq"))

@@ -37,13 +37,22 @@ class BatchLedger:
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """All partitions written so far, with a ``batch_id`` column; none if nothing was written yet."""
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-        root = self._root(name)
+        return self._read(self._root(name), full, self._root(name))
+
+    def read_batch(self, name: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
+        """What one batch wrote, found by its folder's name; no rows if it wrote nothing."""
+        if batch_id is None:
+            return self.spark.createDataFrame([], schema)
+        path = os.path.join(self._root(name), f"batch_id={batch_id}")
+        return self._read(path, schema, path)
+
+    def _read(self, path: str, schema: T.StructType, base: str) -> DataFrame:
         try:
-            return self.spark.read.schema(full).option("basePath", root).parquet(root)
+            return self.spark.read.schema(schema).option("basePath", base).parquet(path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], full)
+            return self.spark.createDataFrame([], schema)
 
     def high_before(self, batch_id: int) -> int | None:
         """Largest event time (micros) recorded by batches before ``batch_id``."""
@@ -54,5 +63,5 @@ class BatchLedger:
         self.write(self.spark.createDataFrame([(high_us,)], _MARKS), "marks", batch_id)
         self._load_marks()[batch_id] = high_us
 
-    def last_batch(self) -> int | None:
-        return max((b for b in self._load_marks() if b < FINAL_BATCH), default=None)
+    def last_batch(self, before: int = FINAL_BATCH) -> int | None:
+        return max((b for b in self._load_marks() if b < before), default=None)

@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
 def run_batches(
@@ -16,11 +17,11 @@ def run_batches(
     until_caught_up: bool = True,
     every: str = "10 seconds",
     name: str | None = None,
-) -> None:
+) -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` on every micro-batch, checkpointing under ``folder``.
 
     With ``until_caught_up`` the query processes what is available and stops
-    (a restart resumes from the checkpoint); otherwise it runs every ``every``.
+    (a restart resumes from the checkpoint); otherwise it runs every ``every`` until the returned query is stopped.
     """
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(folder, "checkpoint"))
     if name:
@@ -31,11 +32,12 @@ def run_batches(
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+    return query
 
 
 def copy_stream(
     stream: DataFrame, path: str, folder: str, *, until_caught_up: bool = True, every: str = "10 seconds", mode: str = "append"
-) -> None:
+) -> StreamingQuery:
     """Write a stream to a Parquet folder with exactly-once file commits and a checkpoint under ``folder``."""
     writer = (
         stream.writeStream.format("parquet")
@@ -49,3 +51,4 @@ def copy_stream(
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+    return query

@@ -72,29 +72,29 @@ class WindowedCounts:
         bucket = bucket_from_stats(self.order, stats["lo"], stats["hi"], stats["n"])
         marked = arrival_max_before(rows, self.order, {"__m": F.when(F.col("advances"), us)}, bucket=bucket)
         m_row = F.greatest(F.col("__m"), _lit_us(m_prev))
-        per = self.size // self.slide
         pane = us - F.pmod(us, F.lit(self.slide))
-        counted = marked.where(F.col("counted")).select(
-            *self.keys, m_row.alias("__m"), F.explode(F.sequence(pane - F.lit((per - 1) * self.slide), pane, F.lit(self.slide))).alias("start_us")
-        )
-        counted = counted.where(F.col("__m").isNull() | (F.col("start_us") + F.lit(self.size) > F.col("__m") - F.lit(self.delay)))
-        partial = counted.groupBy(*self.keys, "start_us").agg(F.count(F.lit(1)).alias("cnt"))
-        self.ledger.write(partial, "partials", batch_id)
-        top = stats["top"]
-        high = max([v for v in (m_prev, top) if v is not None], default=None)
-        self.ledger.record_high(batch_id, high)
+        # Windows [start, start + size) hold a row from the pane's last size / slide starts on, and are still
+        # open to it if they end after __m - delay. Rows are counted per pane and first window, then spread.
+        closed = F.col("__m") - F.lit(self.delay + self.size)
+        first = F.greatest(pane - F.lit(self.size - self.slide), closed - F.pmod(closed, F.lit(self.slide)) + F.lit(self.slide))
+        counted = marked.where(F.col("counted")).withColumn("__m", m_row)
+        panes = counted.select(*self.keys, pane.alias("__pane"), first.alias("__first")).where("__first <= __pane")
+        panes = panes.groupBy(*self.keys, "__pane", "__first").agg(F.count(F.lit(1)).alias("cnt"))
+        starts = F.explode(F.sequence("__first", "__pane", F.lit(self.slide))).alias("start_us")
+        counts = self._open_windows(self.ledger.last_batch(batch_id), m_prev).unionByName(panes.select(*self.keys, starts, "cnt"))
+        self.ledger.write(counts.groupBy(*self.keys, "start_us").agg(F.sum("cnt").alias("cnt")), "windows", batch_id)
+        high = max([v for v in (m_prev, stats["top"]) if v is not None], default=None)
         if high is not None:
-            lo = None if m_prev is None else m_prev - self.delay
-            self._emit(batch_id, lo, high - self.delay)
-
-    def _emit(self, batch_id: int, lo: int | None, hi: int | None) -> None:
-        end = F.col("start_us") + F.lit(self.size)
-        parts = self.ledger.read("partials", self.partial_schema)
-        if lo is not None:
-            parts = parts.where(end > F.lit(lo))
-        if hi is not None:
-            parts = parts.where(end <= F.lit(hi))
-        counts = parts.groupBy(*self.keys, "start_us").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+            end = F.col("start_us") + F.lit(self.size)
+            self._emit(self.ledger.read_batch("windows", self.partial_schema, batch_id).where(end <= F.lit(high - self.delay)), batch_id)
+        self.ledger.record_high(batch_id, high)
+
+    def _open_windows(self, batch_id: int | None, high: int | None) -> DataFrame:
+        """Counts of the windows that were still open after a batch."""
+        counts = self.ledger.read_batch("windows", self.partial_schema, batch_id)
+        return counts if high is None else counts.where(F.col("start_us") + F.lit(self.size) > F.lit(high - self.delay))
+
+    def _emit(self, counts: DataFrame, batch_id: int) -> None:
         counts = counts.select(
             *self.keys,
             F.timestamp_micros("start_us").alias("window_start"),
@@ -106,7 +106,5 @@ class WindowedCounts:
     def flush(self) -> None:
         """End of input: emit every window not emitted yet."""
         last = self.ledger.last_batch()
-        high = self.ledger.high_before(FINAL_BATCH)
-        if last is None:
-            return
-        self._emit(FINAL_BATCH, None if high is None else high - self.delay, None)
+        if last is not None:
+            self._emit(self._open_windows(last, self.ledger.high_before(FINAL_BATCH)), FINAL_BATCH)

@@ -65,6 +65,7 @@ CASES = [
     (streams.marketing_by_channel_stream, streams.MARKETING_BY_CHANNEL_STREAM_SQL),
     (streams.login_fail_stream, streams.LOGIN_FAIL_STREAM_SQL),
     (streams.order_timeout_stream, streams.ORDER_TIMEOUT_STREAM_SQL),
+    (streams.late_corrections_stream, streams.LATE_CORRECTIONS_STREAM_SQL),
 ]
 
 

@@ -6,13 +6,16 @@ import tempfile
 import duckdb
 import pytest
 
-from eventide.plans import streams
+from eventide.plans import orders, streams
+from eventide.streaming.corrections import CorrectedCounts
+from eventide.streaming.ledger import BatchLedger
 from tests import models
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, spark_rows
+from tests.helpers import at
 
 
-def _split(src_dir, table, order, parts, upto, out_root):
-    out = os.path.join(out_root, table)
+def _split(src_dir, table, order, parts, upto, out_root, name=None):
+    out = os.path.join(out_root, name or table)
     os.makedirs(out, exist_ok=True)
     lo, hi = duckdb.sql(f"select min({order}), max({order}) from '{src_dir}/{table}.parquet'").fetchall()[0]
     step = (hi - lo) // parts + 1
@@ -43,6 +46,7 @@ CASES = [
     (streams.login_fail_stream, "login_events", "seq", streams.LOGIN_FAIL_STREAM_SQL),
     (streams.order_timeout_stream, "order_events", "seq", streams.ORDER_TIMEOUT_STREAM_SQL),
     (streams.page_views_stream, "behavior_lines", "line_no", streams.PAGE_VIEWS_STREAM_SQL),
+    (streams.late_corrections_stream, "keyed_time_lines", "line_no", streams.LATE_CORRECTIONS_STREAM_SQL),
 ]
 
 
@@ -68,12 +72,36 @@ def test_checkpointed_copy_resumes(spark, sf001):
     assert_same(out, sf001, streams.CHECKPOINTED_INGEST_SQL)
 
 
-def test_payment_stream_reports_every_row(spark, sf001):
-    out = streams.payment_reconciliation_stream(spark, sf001)
-    pays = duck(sf001, "SELECT count(*) n FROM order_events WHERE event_type = 'pay'")["n"][0]
-    matched_pays = out.where("pay_seq IS NOT NULL").select("pay_seq").distinct().count()
-    assert 0 < matched_pays <= pays
-    assert out.where("status = 'matched'").count() > 0
+def test_payment_stream_equals_matching_whole_tables(spark, sf001):
+    """Both tables come as folders of part files; the job stops after half of them and resumes."""
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    for upto in (1, 2):
+        for table in ("order_events", "pay_receipts"):
+            _split(sf001, table, "seq", 2, upto, root, f"{table}.parquet")
+        out = streams.payment_reconciliation_stream(spark, root, folder=os.path.join(root, "job"), max_files_per_trigger=1)
+        assert out.count() > 0
+    whole = orders.payment_reconciliation(spark, sf001)
+    assert spark_rows(out, whole.columns) == spark_rows(whole)
+
+
+def test_published_counts_are_corrected(spark):
+    """Made-up lines: window 0-5 s closes at 10 s, is corrected by a late line, then drops one."""
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    handler = CorrectedCounts(BatchLedger(spark, root), "5 seconds", "5 seconds", "5 seconds")
+    for batch_id, lines in enumerate([[(1, 1), (2, 11)], [(3, 2), (4, 16)], [(5, 3)]]):
+        rows = spark.createDataFrame([(n, "a", at(s)) for n, s in lines], "line_no long, key string, ts timestamp")
+        handler(rows, batch_id)
+    handler.flush()
+    published = spark.read.parquet(f"{root}/published").orderBy("batch_id", "start_us").collect()
+    assert [(r["start_us"] // 1_000_000, r["cnt"]) for r in published] == [(0, 1), (0, 2), (10, 1), (15, 1)]
+    assert [r["line_no"] for r in spark.read.parquet(f"{root}/dropped").collect()] == [5]
+
+
+def test_processing_time_counts_hold_every_reading(spark, sf001):
+    out = _resumed(spark, streams.proctime_counts_stream, sf001, "sensor_readings", "seq")
+    readings = duck(sf001, "SELECT count(*) n FROM sensor_readings")["n"][0]
+    totals = {r["window_kind"]: r["n"] for r in out.groupBy("window_kind").agg({"cnt": "sum"}).toDF("window_kind", "n").collect()}
+    assert totals == {"tumble": readings, "hop": 2 * readings}
 
 
 def test_wallclock_timers_one_per_key_and_batch(spark, sf001):
