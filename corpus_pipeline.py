@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokenized documents in sequences of 2048 tokens."""
+    """Place the documents' tokens in sequences of 2048."""
     return packed_sequences(docs, tokenizer_json(BYTE_LEVEL))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -15,6 +14,8 @@ from eventide.llm.shared import map_arrow, read_table, stored
 
 #: Pieces packed by one task. Each task leaves one sequence partly filled at most when short pieces are left.
 GROUP_PIECES = 50_000
+#: Bytes of token ids after which a task hands on what it has.
+BATCH_BYTES = 16_000_000
 
 
 def _best_pair(free: int, mirrored: int, counts: list[int], capacity: int, most: int, least: int) -> tuple[int, int] | None:
@@ -73,21 +74,29 @@ def pack(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int, id_col: str, text_col: str, end_id: int) -> DataFrame:
-    """Rows (id, piece, start, length, ids_crc32): whole documents, or full pieces after a first that may be shorter."""
+    """Rows (id, piece, start, length, ids): whole documents, or full pieces after a first that may be shorter."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    names, kinds = ["id", "piece", "start", "length", "ids"], [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        encoder, end, found = TextEncoder.shared(definition), end_id.to_bytes(4, "little"), []
+        encoder, end, found, held = TextEncoder.shared(definition), end_id.to_bytes(4, "little"), [], 0
+
+        def gathered() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate(kinds)], names)
+
         for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
             ids = encoder.encode(text.as_py()) + end
             size = len(ids) // 4
             bounds = [0, *range((size - 1) % capacity + 1, size + 1, capacity)]
             for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                found.append((doc_id, piece, a, b - a, zlib.crc32(ids[4 * a : 4 * b])))
-        kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3]
-        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate(kinds)], ["id", "piece", "start", "length", "ids_crc32"])
+                found.append((doc_id, piece, a, b - a, ids[4 * a : 4 * b]))
+                held += 4 * (b - a)
+                if held >= BATCH_BYTES:
+                    yield gathered()
+                    found, held = [], 0
+        yield gathered()
 
-    return map_arrow(rows, cut, "id long, piece int, start long, length long, ids_crc32 long")
+    return map_arrow(rows, cut, "id long, piece int, start long, length long, ids binary")
 
 
 def packed_sequences(
@@ -95,11 +104,12 @@ def packed_sequences(
 ) -> DataFrame:
     """Place every document, with ``end_id`` after it, in sequences of at most ``capacity`` tokens.
 
-    Returns one row per piece: ``id_col``, piece, start, length, ids_crc32, sequence_id, offset.
+    Returns one row per piece: ``id_col``, piece, start, length, ids (its tokens as uint32 bytes),
+    sequence_id, offset. A sequence is the ids of its pieces in the order of their offsets.
     Only documents longer than ``capacity`` are cut. A null text counts as empty and is packed as
     ``end_id`` alone. Ids must be unique and not null; other columns are ignored.
     """
-    pieces = stored(token_pieces(docs, definition, capacity, id_col, text_col, end_id), "token-pieces")
+    pieces = stored(token_pieces(docs, definition, capacity, id_col, text_col, end_id), "token-pieces", "zstd")
     groups = pieces.count() // GROUP_PIECES + 1
 
     def packed(group: pa.Table) -> pa.Table:
@@ -110,13 +120,15 @@ def packed_sequences(
             for place in members:
                 sequence[place], offset[place] = base + number, filled
                 filled += lengths[place]
-        return group.drop_columns(["pack"]).append_column("sequence_id", pa.array(sequence, pa.int64())).append_column("offset", pa.array(offset, pa.int64()))
+        return group.select(["id", "piece"]).append_column("sequence_id", pa.array(sequence, pa.int64())).append_column("offset", pa.array(offset, pa.int64()))
 
-    schema = "id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("id", "piece"), F.lit(groups)))
-    return dealt.groupBy("pack").applyInArrow(packed, schema).withColumnRenamed("id", id_col)
+    # Packing needs lengths only; the tokens meet their places afterwards, so that no task holds a group's tokens.
+    dealt = pieces.select("id", "piece", "length", F.pmod(F.xxhash64("id", "piece"), F.lit(groups)).alias("pack"))
+    places = dealt.groupBy("pack").applyInArrow(packed, "id long, piece int, sequence_id long, offset long")
+    return pieces.join(places.hint("shuffle_hash"), ["id", "piece"]).withColumnRenamed("id", id_col)
 
 
 def document_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return packed_sequences(read_table(spark, data_dir, "documents"), tokenizer_json(BYTE_LEVEL, tokenizers))
+    """All documents packed into sequences of 2048 tokens, with a checksum of each piece's tokens."""
+    placed = packed_sequences(read_table(spark, data_dir, "documents"), tokenizer_json(BYTE_LEVEL, tokenizers))
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -1,6 +1,5 @@
 import os
 import random
-import zlib
 from collections import defaultdict
 
 import pytest
@@ -40,12 +39,13 @@ def test_documents_are_placed_whole(spark):
     for r in packed_sequences(docs, definition, capacity=64).collect():
         found[r.doc_id].append(r)
         filled[r.sequence_id].append((r.offset, r.length))
+        assert len(r.ids) == 4 * r.length
     for doc_id, text in rows:
         ids, start = ids_of(tokenizer, text), 0
         pieces = sorted(found[doc_id], key=lambda r: r.piece)
         assert [r.piece for r in pieces] == list(range(-(-len(ids) // 4 // 64)))
         for r in pieces:
-            assert r.start == start and (r.length == 64 or r.piece == 0) and r.ids_crc32 == zlib.crc32(ids[4 * start : 4 * (start + r.length)])
+            assert r.start == start and (r.length == 64 or r.piece == 0) and r.ids == ids[4 * start : 4 * (start + r.length)]
             start += r.length
         assert start == len(ids) // 4
     for places in filled.values():
