@@ -20,8 +20,8 @@ _FACTOR = (_random.integers(0, 2**31, PERMUTATIONS) * 2 + 1).astype(np.uint32)[:
 _SHIFT = _random.integers(0, 2**32, PERMUTATIONS).astype(np.uint32)[:, None]
 _MISSING = np.uint64(0x7F4A7C159E3779B9)
 
-#: Shingles that one comparison task holds for each of the two blocks it compares.
-BLOCK_SHINGLES = 1_000_000
+#: Shingles and documents that one comparison task holds for each of the two blocks it compares.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 2000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -79,11 +79,15 @@ def links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tup
         holds = np.zeros((len(sets), min(4096, int(columns[-1]) + 1 - start)), np.float32)
         holds[row[a:b], columns[a:b] - start] = 1
         common += holds @ holds.T
-    linked = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :] - common.astype(np.int64))
+    linked = np.empty(common.shape, bool)
+    strips = [slice(k, k + 256) for k in range(0, len(sets), 256)]  # wider numbers for a few rows at a time
+    for rows in strips:
+        both = common[rows].astype(np.int64)
+        linked[rows] = 100 * both >= percent * (sizes[rows, None] + sizes[None, :] - both)
     np.fill_diagonal(linked, True)
     root = ids.copy()
     while True:
-        lowest = np.where(linked, root[None, :], np.iinfo(np.int64).max).min(1)
+        lowest = np.concatenate([np.where(linked[rows], root[None, :], np.iinfo(np.int64).max).min(1) for rows in strips])
         if (lowest == root).all():
             break
         root = lowest
@@ -133,28 +137,34 @@ def near_duplicates(
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 
-def _confirmed(texts: DataFrame, prints: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Edges (a, b) between cluster members that are similar by their full sets.
+def comparison_places(clusters: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The comparisons (component, level, low, high) that each cluster member ``id`` takes part in.
 
-    A large cluster is cut into blocks that meet two at a time, and only members of about
-    the same set size meet: sets that differ by more than a quarter can't be similar enough.
+    A cluster with many shingles or documents is cut into blocks that meet two at a time, and
+    only members of about the same set size meet: sets that differ by more than a quarter
+    can't be similar enough. ``sizes`` has n_shingles of each ``node``.
     """
-
-    def sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        data, offsets = text_bytes(batch["text"])
-        found = [s.tobytes() for a, b in slices(offsets) for s in shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], shingle_words)]
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.binary())], ["id", "shingles"])
-
-    members = clusters.join(prints.select(F.col("id").alias("node"), "n_shingles"), "node")
-    weights = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(weights, "component").withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    members = clusters.join(sizes, "node")
+    blocks = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int")
+    members = members.join(members.groupBy("component").agg(blocks.alias("blocks")), "component").withColumn("block", F.pmod(F.hash("node"), "blocks"))
     level = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9).cast("int")
     levels = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array(level - 1, level))
-    places = (
+    return (
         members.withColumn("level", F.explode(levels))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(F.col("node").alias("id"), "component", "level", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
+
+
+def _confirmed(texts: DataFrame, prints: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Edges (a, b) between cluster members that are similar by their full sets."""
+
+    def sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        data, offsets = text_bytes(batch["text"])
+        found = [s.tobytes() for a, b in slices(offsets) for s in shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], shingle_words)]
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.binary())], ["id", "shingles"])
+
+    places = comparison_places(clusters, prints.select(F.col("id").alias("node"), "n_shingles"), percent)
     wanted = texts.join(clusters.select(F.col("node").alias("id")), "id")
 
     def compared(group: pa.Table) -> pa.Table:

@@ -37,15 +37,23 @@ def made_up_documents():
     return list(zip(ids, rows))
 
 
-@pytest.mark.parametrize("width,block", [(4, 1_000_000), (5, 1_000_000), (4, 700)])
-def test_components_match_all_pairs(spark, monkeypatch, width, block):
+@pytest.mark.parametrize("width,block,documents", [(4, 1_000_000, 2000), (5, 1_000_000, 2000), (4, 700, 2000), (4, 1_000_000, 7)])
+def test_components_match_all_pairs(spark, monkeypatch, width, block, documents):
     monkeypatch.setattr(nd, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(nd, "BLOCK_DOCUMENTS", documents)
     rows = made_up_documents()
     docs = spark.createDataFrame([(i, t, "b", 1) for i, t in rows], "doc_id long, text string, band string, n long")
     got = {r[0]: tuple(r[1:]) for r in nd.near_duplicates(docs, shingle_words=width).collect()}
     assert got == brute_force(rows, width)
 
 
+def test_many_short_texts_are_compared_in_parts(spark):
+    clusters = spark.range(20_000).selectExpr("id AS node", "0L AS component")
+    places = nd.comparison_places(clusters, spark.range(20_000).selectExpr("id AS node", "50L AS n_shingles"), 80)
+    together = [r["count"] for r in places.groupBy("component", "level", "low", "high").count().collect()]
+    assert max(together) < 2.3 * nd.BLOCK_DOCUMENTS
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
