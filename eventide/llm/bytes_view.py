@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,15 @@ import pyarrow.compute as pc
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: Bytes with A-Z read as a-z.
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[65:91] += 32
+
+#: Longest span hashed eight bytes at a time; BLAKE2 takes over beyond it.
+_LONG = 1024
+_KEEP = (np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)) - np.uint64(1)
+_KEEP = np.append(_KEEP, np.uint64(2**64 - 1))
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,9 +81,28 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((prefix[ends] - prefix[starts]) * _powers[1][starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every word; ``offsets`` begin at 0 for ``data``."""
-    solid = ~SPACE[data]
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte spans, mixed anew after every eight bytes, so that no pattern of bytes collides more."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    left, at = ends - starts, starts
+    out = mixed(left.astype(np.uint64) + np.uint64(_MULTIPLIER))
+    for k in np.flatnonzero(left > _LONG).tolist():
+        digest = hashlib.blake2b(data[starts[k] : ends[k]], digest_size=8).digest()
+        out[k] = int.from_bytes(digest, "little")
+    live = np.flatnonzero((left > 0) & (left <= _LONG))
+    left, at, state = left[live], at[live], out[live]
+    while len(live):
+        state = mixed(state ^ (eights[at] & _KEEP[np.minimum(left, 8)]))
+        done = left <= 8
+        out[live[done]] = state[done]
+        more = ~done
+        live, left, at, state = live[more], left[more] - 8, at[more] + 8, state[more]
+    return out
+
+
+def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = ~SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every run of ``letters`` (a mark per byte value); ``offsets`` begin at 0 for ``data``."""
+    solid = letters[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     last = solid.copy()

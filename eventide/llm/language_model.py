@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bytes_view import mixed, prefix_hashes, slices, span_hashes, text_bytes, words
+from eventide.llm.bytes_view import FOLD, byte_hashes, mixed, slices, text_bytes, words
 from eventide.llm.quality_classifier import held_out
 from eventide.llm.shared import map_arrow, read_table, stored
 
@@ -33,11 +33,10 @@ END = np.int64(1)
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, class and text number of every word, A-Z as a-z, with an end after each text."""
     starts, ends, text = words(data, offsets)
-    n = len(offsets) - 1
+    folded, n = FOLD[data], len(offsets) - 1
     place, last = np.arange(len(starts)) + text, np.searchsorted(text, np.arange(n), "right") + np.arange(n)
     word = np.full(len(starts) + n, END, np.int64)
-    word[place] = span_hashes(prefix_hashes(data, fold=True), starts, ends).view(np.int64)
-    folded = data | ((data >= 65) & (data <= 90)).astype(np.uint8) << 5
+    word[place] = byte_hashes(folded, starts, ends).view(np.int64)
     tail = folded[ends - 1].astype(np.uint64) << np.uint64(8) | np.where(ends - starts > 1, folded[ends - 2], 0).astype(np.uint64)
     kind = np.zeros(len(word), np.int64)
     kind[place] = 1 + (mixed(tail) % np.uint64(CLASSES - 1)).astype(np.int64)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bytes_view import mixed, prefix_hashes, slices, span_hashes, text_bytes, words
+from eventide.llm.bytes_view import FOLD, byte_hashes, mixed, slices, text_bytes, words
 from eventide.llm.shared import attach_groups, components, map_arrow, read_table, stored
 
 #: Each permutation gives two signature values, its minimum and its maximum. Thirty bands of five
@@ -27,7 +27,7 @@ BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 2000
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's ``width``-word shingles; a shorter text is one shingle."""
     starts, ends, text = words(data, offsets)
-    h = span_hashes(prefix_hashes(data, fold=True), starts, ends)
+    h = byte_hashes(FOLD[data], starts, ends)
     out, whole = h.copy(), np.ones(len(h), bool)
     for k in range(1, width):
         follows = np.zeros(len(h), bool)
