@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -85,6 +86,48 @@ def upsert_rows(
     df.select(*names).foreachPartition(write)
 
 
+def upsert_batch(
+    df: DataFrame,
+    batch_id: int,
+    connect: Callable[[], Any],
+    table: str,
+    keys: Sequence[str],
+    cols: Sequence[str],
+    *,
+    dialect: str = "ansi",
+    writers: int = 8,
+    progress: str = "applied_batches",
+) -> None:
+    """Upsert a stream's micro-batch so that a batch delivered again writes nothing.
+
+    Each key belongs to one of ``writers`` tasks. A task writes its rows and the batch's number (table
+    ``progress``: writer text, batch_id bigint) in one transaction, and skips a batch that its writer has already applied.
+    ``writers`` must stay the same for a stream.
+    """
+    names, mark = [*keys, *cols], "?" if dialect == "ansi" else "%s"
+    sql, noted = merge_statement(table, keys, cols, dialect), merge_statement(progress, ["writer"], ["batch_id"], dialect)
+
+    def write(rows):
+        first = next(rows, None)
+        if first is None:
+            return
+        writer, conn = f"{table}/{first['__writer']}", connect()
+        try:
+            cur = conn.cursor()
+            cur.execute(f"SELECT batch_id FROM {progress} WHERE writer = {mark}", (writer,))
+            applied = cur.fetchone()
+            if applied is None or applied[0] < batch_id:
+                for batch in _batches(chain([first], rows), 500):
+                    cur.executemany(sql, [tuple(r[c] for c in names) for r in batch])
+                cur.executemany(noted, [(writer, batch_id)])
+                conn.commit()
+        finally:
+            conn.close()
+
+    number = F.pmod(F.xxhash64(*keys), F.lit(writers))
+    df.select(*names, number.alias("__writer")).repartitionById(writers, F.col("__writer").cast("int")).foreachPartition(write)
+
+
 def write_hash(
     df: DataFrame, name: str, field: str, value: str, client: Callable[[], Any], *, batch_size: int = 1000
 ) -> None:

@@ -91,15 +91,27 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
     ``fmt="text"`` reads plain files, one value per line, numbering lines by their
     position in the input (file order, then offset), which is their arrival order.
+    Only a line feed ends a line.
     """
     if fmt == "parquet":
         return spark.read.schema(LINES).parquet(path)
     from pyspark.sql import functions as F
 
-    raw = spark.read.text(path, wholetext=False)
+    raw = spark.read.text(path, lineSep="\n")
     return raw.select(F.monotonically_increasing_id().alias("line_no"), F.col("value"))
 
 
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines (value) of plain text files in a folder as a stream, each file read once when it appears.
+
+    Only a line feed ends a line: a carriage return stays part of its value.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path)
+
+
 def stream_table(
     spark: SparkSession, path: str, name: str, glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
