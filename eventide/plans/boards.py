@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import bucket_index
 from eventide.plans.behavior import BEHAVIOR_PARSED_CTE
+from eventide.plans.sensors import GATED_READINGS_SQL, SMOKE_TEMP_ALERT_SQL
 from eventide.session import job_folder
 from eventide.sources.parsers import parse_behavior
 from eventide.sources.sinks import upsert_batch
 from eventide.sources.tables import stream_lines, stream_table
-from eventide.streaming.boards import HourlyTraffic, StoredParts
+from eventide.streaming.boards import HourlyTraffic, SensorStatus, StoredParts
 from eventide.streaming.runner import run_batches, state_on_disk
 
 
@@ -97,6 +98,31 @@ def live_order_board(
     return _order_board(spark, folder).read().drop("first_seen")
 
 
+def start_sensor_board(
+    spark: SparkSession, data_dir: str, folder: str, *, max_files_per_trigger: int | None = None, until_caught_up: bool = False,
+    every: str = "10 seconds",
+) -> StreamingQuery:
+    """Keep a status row per sensor current while readings, smoke levels and switches arrive as three streams."""
+    source = lambda name: stream_table(spark, data_dir, name, max_files_per_trigger=max_files_per_trigger)
+    rows = source("sensor_readings").withColumn("kind", F.lit("reading"))
+    rows = rows.unionByName(source("smoke_levels").withColumn("kind", F.lit("smoke")), allowMissingColumns=True)
+    rows = rows.unionByName(source("sensor_switches").withColumn("kind", F.lit("switch")), allowMissingColumns=True)
+    return run_batches(rows, SensorStatus(spark, folder), folder, until_caught_up=until_caught_up, every=every)
+
+
+def sensor_board(spark: SparkSession, folder: str) -> DataFrame:
+    """The board as it stands: readings, the last one, smoke alerts and readings passed by the gate, per sensor."""
+    board = SensorStatus(spark, folder).board.read()
+    return board.select("sensor_id", "readings", F.col("last.ts").alias("last_ts"), F.col("last.temp").alias("last_temp"), "alerts", "forwarded")
+
+
+def live_sensor_board(spark: SparkSession, data_dir: str, *, folder: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The sensor board once all three streams are read."""
+    folder = folder or job_folder(spark, "sensor-board")
+    start_sensor_board(spark, data_dir, folder, max_files_per_trigger=max_files_per_trigger, until_caught_up=True)
+    return sensor_board(spark, folder)
+
+
 # --- Reference statements (DuckDB) used by the tests -------------------------------------------
 
 TRAFFIC_BOARD_SQL = (
@@ -115,3 +141,12 @@ events AS (
 SELECT coalesce(e.order_id, r.order_id) AS order_id, created_ts, paid_ts, cancelled_ts, r.r.ts AS receipt_ts, r.r.channel AS channel
 FROM events e FULL JOIN receipts r ON e.order_id = r.order_id
 """
+
+LIVE_SENSOR_BOARD_SQL = f"""
+WITH alerts AS (SELECT sensor_id, count(*) AS n FROM ({SMOKE_TEMP_ALERT_SQL}) GROUP BY ALL),
+forwarded AS (SELECT sensor_id, count(*) AS n FROM ({GATED_READINGS_SQL}) GROUP BY ALL)
+SELECT r.sensor_id, count(*) AS readings, max(ts) AS last_ts, arg_max(struct_pack(t := temp), struct_pack(ts, seq)).t AS last_temp,
+       coalesce(any_value(a.n), 0) AS alerts, coalesce(any_value(f.n), 0) AS forwarded
+FROM sensor_readings r LEFT JOIN alerts a ON r.sensor_id = a.sensor_id LEFT JOIN forwarded f ON r.sensor_id = f.sensor_id
+GROUP BY r.sensor_id
+"""

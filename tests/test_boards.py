@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import re
 import tempfile
 import time
@@ -129,3 +130,33 @@ def test_order_board_rules(spark):
     spark.createDataFrame(receipts, "seq long, order_id string, channel string, ts timestamp").write.parquet(root + "/pay_receipts.parquet")
     got = {r.order_id: r for r in boards.live_order_board(spark, root).selectExpr("order_id", "unix_seconds(created_ts) c", "unix_seconds(paid_ts) p", "unix_seconds(receipt_ts) r", "channel").collect()}
     assert [tuple(got[k])[1:] for k in "abc"] == [(10, 8, 5, None), (None, None, None, None), (None, None, 3, "bank")]
+
+
+def test_sensor_board_resumes(spark, sf001):
+    """Three streams in parts, with a stop after the first."""
+    root = tempfile.mkdtemp(prefix="board-test-")
+    for upto in (1, 3):
+        for table, order in (("sensor_readings", "seq"), ("sensor_switches", "seq"), ("smoke_levels", "epoch_ms(ts)")):
+            _split(sf001, table, order, 3, upto, root, f"{table}.parquet")
+        out = boards.live_sensor_board(spark, root, folder=root + "/job", max_files_per_trigger=1)
+    assert_same(out, sf001, boards.LIVE_SENSOR_BOARD_SQL)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_late_controls_correct_the_board(spark, seed):
+    """Made-up rows in any order: the board equals the one that a single batch gives, and repeats change nothing."""
+    rng = random.Random(seed)
+    rows = [("reading", n, rng.choice("ab"), at(rng.randrange(200)), rng.choice([None, -1.0, 50.0]), None, None) for n in range(60)]
+    rows += [("switch", n, rng.choice("abc"), at(rng.randrange(200)), None, rng.choice([None, 5_000, 30_000]), None) for n in range(100, 112)]
+    rows += [("smoke", None, None, at(t), None, None, rng.choice(["HIGH", "LOW"])) for t in rng.sample(range(200), 6)]
+    rng.shuffle(rows)
+    schema = "kind string, seq long, sensor_id string, ts timestamp, temp double, duration_ms long, level string"
+    found = []
+    for cuts in ([0, 78], [0, 20, 45, 78]):
+        root = tempfile.mkdtemp(prefix="board-test-")
+        handler = boards.SensorStatus(spark, root, slot="20 seconds")
+        for batch_id, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            for _ in range(1 + (batch_id == 1)):
+                handler(spark.createDataFrame(rows[a:b], schema), batch_id)
+        found.append(spark_rows(boards.sensor_board(spark, root)))
+    assert found[0] == found[1] and sum(r[1] for r in found[0]) == 60
