@@ -6,16 +6,18 @@ import tempfile
 import pytest
 
 from eventide.plans import live, logins, marketing
+from eventide.streaming.feeds import FeedWindows
+from eventide.streaming.ledger import BatchLedger
 from eventide.streaming.timers import settled_bursts
 from tests.compare import assert_same, spark_rows
-from tests.helpers import us
+from tests.helpers import at, us
 from tests.test_streaming import _split
 
 
-def _resumed(spark, job, data_dir, table, parts, stop):
+def _resumed(spark, job, data_dir, table, parts, stop, order="seq"):
     root = tempfile.mkdtemp(prefix="live-test-")
     for upto in (stop, parts):
-        _split(data_dir, table, "seq", parts, upto, root, f"{table}.parquet")
+        _split(data_dir, table, order, parts, upto, root, f"{table}.parquet")
         out = job(spark, root, folder=root + "/job", max_files_per_trigger=1)
     return out, root + "/job"
 
@@ -59,3 +61,24 @@ def test_settling_in_steps_equals_settling_at_once():
             more, waiting = settled_bursts(waiting, us(until), us(5), "success", 2)
             alerts += more
         assert alerts == whole
+
+
+@pytest.mark.parametrize("parts, stop", [(1, 1), (4, 2)])
+def test_feeds_compared_however_they_are_cut(spark, sf001, parts, stop):
+    out, _ = _resumed(spark, live.feed_comparison, sf001, "keyed_time_lines", parts, stop, "line_no")
+    assert_same(out, sf001, live.FEED_COMPARISON_SQL)
+
+
+def test_a_slow_feed_holds_windows_open(spark):
+    """Made-up lines: feed a is a minute ahead, but only feed b's progress closes windows."""
+    root = tempfile.mkdtemp(prefix="live-test-")
+    handler = FeedWindows(BatchLedger(spark, root), ["a", "b"], "10 seconds")
+    batches = [[(1, "a", 3), (2, "a", 60)], [(3, "b", 4), (4, "a", 5)], [(5, "b", 12), (6, "a", 6), (7, "b", 13)]]
+    seen = []
+    for batch_id, lines in enumerate(batches):
+        handler(spark.createDataFrame([(n, feed, "k", at(s)) for n, feed, s in lines], "line_no long, feed string, key string, ts timestamp"), batch_id)
+        seen.append([(r["start_us"], r["n0"], r["n1"]) for r in handler.published().collect()])
+    assert seen == [[], [], [(0, 2, 1)]]
+    assert [r["line_no"] for r in spark.read.parquet(root + "/late").collect()] == [6]
+    handler.flush()
+    assert sorted((r["start_us"] // 1_000_000, r["n0"], r["n1"]) for r in handler.published().collect()) == [(0, 2, 1), (10, 0, 2), (60, 1, 0)]
