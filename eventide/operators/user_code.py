@@ -1,6 +1,6 @@
 """Extension points for user code, each on Spark's own Arrow-batched Python interfaces.
 
-* :func:`map_rows` / :func:`flat_map_rows` run a vectorized pandas function over
+* :func:`map_rows` runs a vectorized pandas function over
   batches of rows (map, filter and flat-map in one).
 * :func:`apply_to_groups` hands a pandas function whole groups, several at a
   time, streaming through rows sorted inside each partition.
@@ -18,10 +18,10 @@ from collections.abc import Callable, Iterator, Sequence
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import pandas_udf, udtf
 
 PandasFn = Callable[[pd.DataFrame], pd.DataFrame]
 
@@ -38,9 +38,6 @@ def map_rows(df: DataFrame, fn: PandasFn, schema: T.StructType | str) -> DataFra
     return df.mapInPandas(run, schema)
 
 
-flat_map_rows = map_rows
-
-
 def apply_to_groups(
     df: DataFrame, group: Sequence[str], fn: PandasFn, schema: T.StructType | str, order: Sequence[str] = ()
 ) -> DataFrame:
@@ -138,3 +135,25 @@ def register_mean_aggregate(spark: SparkSession, name: str = "mean_of") -> tuple
     spark.udf.register(f"{name}_partial", partial)
     spark.udf.register(f"{name}_merge", merge)
     return f"{name}_partial", f"{name}_merge"
+
+
+def register_table_function(spark: SparkSession, name: str, make: Callable[[], object], returns: str) -> str:
+    """Register user code as a SQL table function that takes a table, ``name(TABLE(t) PARTITION BY ... ORDER BY ...)``.
+
+    Every partition of the table gets an object of its own from ``make``: ``step(row)`` sees the rows in
+    order and ``finish()`` comes last; both return any number of result rows (``returns`` names their columns).
+    """
+
+    @udtf(returnType=returns)
+    class Partition:
+        def __init__(self):
+            self.user = make()
+
+        def eval(self, row: Row):
+            yield from self.user.step(row)
+
+        def terminate(self):
+            yield from self.user.finish()
+
+    spark.udtf.register(name, Partition)
+    return name

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.strings import register_string_hash_code
 from eventide.operators.prefix import range_bucket
-from eventide.operators.user_code import map_rows, register_mean_aggregate, table_aggregate, window_apply
+from eventide.operators.user_code import map_rows, register_mean_aggregate, register_table_function, table_aggregate, window_apply
 from eventide.sources.tables import read_table
 
 READINGS_VIEW = "sensor_readings_udf"
@@ -106,6 +106,40 @@ def window_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_apply(readings, ["sensor_id"], "5 seconds", window_summary, WINDOW_SCHEMA)
 
 
+class HotSpells:
+    """User table function: runs of readings above a limit, as start, end, number of readings and peak."""
+
+    def __init__(self, limit: float = 100.0):
+        self.limit, self.spell = limit, None
+
+    def step(self, row):
+        if row["temp"] is not None and row["temp"] > self.limit:
+            key, start, _, n, peak = self.spell or (row["sensor_id"], row["ts"], None, 0, row["temp"])
+            self.spell = key, start, row["ts"], n + 1, max(peak, row["temp"])
+            return []
+        return self.finish()
+
+    def finish(self):
+        ended, self.spell = self.spell, None
+        return [ended] if ended else []
+
+
+def hot_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of readings above 100 degrees, per sensor and hour, by a user table function called from SQL.
+
+    A run ends with a reading at or below the limit, one without a temperature, or the hour, which
+    bounds what one call sees of a busy sensor.
+    """
+    fields = "sensor_id string, spell_start timestamp, spell_end timestamp, n bigint, peak double"
+    function = register_table_function(spark, "hot_spells", HotSpells, fields)
+    read_table(spark, data_dir, "sensor_readings").createOrReplaceTempView(READINGS_VIEW)
+    return spark.sql(f"""
+        SELECT * FROM {function}(
+          TABLE(SELECT sensor_id, unix_seconds(ts) div 3600 AS hour, ts, seq, temp FROM {READINGS_VIEW})
+          PARTITION BY (sensor_id, hour) ORDER BY (ts, seq))
+    """)
+
+
 # --- Reference statements (DuckDB) used by the tests -------------------------------------------
 
 TABLE_AGGREGATE_SQL = """
@@ -118,3 +152,12 @@ SELECT sensor_id, to_timestamp(epoch_ms(ts) // 5000 * 5) AS window_start, to_tim
        count(*) AS n, min(temp) AS low, max(temp) AS high, arg_min(temp, (ts, seq)) FILTER (WHERE temp IS NOT NULL) AS first_temp
 FROM sensor_readings GROUP BY ALL
 """
+
+HOT_SPELLS_SQL = """
+WITH marked AS (
+  SELECT *, epoch_ms(ts) // 3600000 AS hour, coalesce(temp > 100, false) AS hot FROM sensor_readings),
+runs AS (
+  SELECT *, count(*) FILTER (NOT hot) OVER (PARTITION BY sensor_id, hour ORDER BY ts, seq) AS run FROM marked)
+SELECT sensor_id, min(ts) AS spell_start, max(ts) AS spell_end, count(*) AS n, max(temp) AS peak
+FROM runs WHERE hot GROUP BY sensor_id, hour, run
+"""

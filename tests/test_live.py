@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from eventide.plans import live, logins, marketing
+from eventide.plans import behavior, live, logins, marketing
 from eventide.streaming.feeds import FeedWindows
 from eventide.streaming.ledger import BatchLedger
 from eventide.streaming.timers import settled_bursts
@@ -82,3 +82,17 @@ def test_a_slow_feed_holds_windows_open(spark):
     assert [r["line_no"] for r in spark.read.parquet(root + "/late").collect()] == [6]
     handler.flush()
     assert sorted((r["start_us"] // 1_000_000, r["n0"], r["n1"]) for r in handler.published().collect()) == [(0, 2, 1), (10, 0, 2), (60, 1, 0)]
+
+
+def test_unique_visitors_equal_those_of_the_whole_table(spark, sf001):
+    out, _ = _resumed(spark, live.unique_visitors_stream, sf001, "behavior_lines", 3, 1, "line_no")
+    assert_same(out, sf001, behavior.UNIQUE_VISITORS_HOURLY_SQL)
+
+
+def test_visitors_of_closed_hours_are_forgotten(spark, sf001):
+    root = tempfile.mkdtemp(prefix="live-test-")
+    _split(sf001, "behavior_lines", "line_no", 6, 6, root, "behavior_lines.parquet")
+    query = live.start_unique_visitors(spark, root, root + "/job", delay="1 hour", max_files_per_trigger=1, until_caught_up=True)
+    counts = behavior.unique_visitors_hourly(spark, sf001).agg({"uv": "sum"}).first()[0]
+    assert sum(o.numRowsTotal for o in query.lastProgress.stateOperators) < counts / 3
+    assert 15 < spark.read.parquet(root + "/job/hours").count() < 25

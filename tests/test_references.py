@@ -43,6 +43,7 @@ CASES = [
     (extensions.udaf_mean_temp, sensors.UDAF_MEAN_TEMP_SQL),
     (extensions.table_aggregate_job, extensions.TABLE_AGGREGATE_SQL),
     (extensions.window_apply_job, extensions.WINDOW_APPLY_SQL),
+    (extensions.hot_spells, extensions.HOT_SPELLS_SQL),
     (stores.latest_temp_upsert, stores.LATEST_TEMP_UPSERT_SQL),
     (stores.latest_temp_kv, stores.LATEST_TEMP_KV_SQL),
     (stores.reading_documents, stores.READING_DOCUMENTS_SQL),
