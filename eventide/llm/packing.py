@@ -113,6 +113,7 @@ def packed_sequences(
     groups = pieces.count() // GROUP_PIECES + 1
 
     def packed(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("id", "ascending"), ("piece", "ascending")])  # a task that runs again gives the same places
         lengths = group["length"].to_pylist()
         sequence, offset, base = [0] * len(lengths), [0] * len(lengths), group["pack"][0].as_py() << 32
         for number, members in enumerate(pack(lengths, capacity)):

@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import job_folder
@@ -51,6 +51,14 @@ def map_arrow(df: DataFrame, fn: Callable[[pa.RecordBatch], Iterator[pa.RecordBa
     return df.mapInArrow(run, schema)
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """A small list of files or blocks dealt to as many tasks as shuffles have, so that they are read in parallel.
+
+    Adaptive execution merges small partitions, but not where their number is given.
+    """
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def open_filesystem(uri: str):
     """The Arrow file system and path of a folder given as a plain path or as a URI."""
     from pyarrow import fs
@@ -109,7 +117,3 @@ def components(edges: DataFrame) -> DataFrame:
         links = stored(small.where("a <> b").distinct(), "links")
     roots = links.groupBy("a").agg(F.min("b").alias("b"))
     return nodes.join(roots, nodes["node"] == roots["a"], "left").select("node", F.coalesce("b", "node").alias("component"))
-
-
-def empty_text(column: str = "text") -> Column:
-    return F.coalesce(F.col(column), F.lit(""))

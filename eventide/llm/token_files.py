@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.encoding import BYTE_LEVEL, TextEncoder, tokenizer_json
-from eventide.llm.shared import map_arrow, open_filesystem, read_table, stored
+from eventide.llm.shared import map_arrow, open_filesystem, read_table, spread, stored
 from eventide.session import job_folder
 
 #: Tokens after which a block is closed; a longer document fills a block of its own.
@@ -131,7 +131,7 @@ def read_tokens(blocks: DataFrame, folder: str) -> DataFrame:
                 columns = [pa.array(doc_ids[part]), pa.array(starts[part] + row["before"]), pa.array(ends[part] - starts[part]), ids]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    return map_arrow(blocks.repartition("path", "at"), decoded, "doc_id long, start long, n_tokens long, ids binary")
+    return map_arrow(spread(blocks), decoded, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.shared import attach_groups, map_arrow, open_filesystem, read_table, stored
+from eventide.llm.shared import attach_groups, map_arrow, open_filesystem, read_table, spread, stored
 from eventide.session import job_folder
 
 #: An archive is closed once it has this many bytes; payloads below the second are always written in full.
@@ -150,7 +150,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], list(kinds))
 
     schema = "page_id long, url string, html binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return map_arrow(archives.repartition("path"), parsed, schema).withColumn("html", F.col("html").cast("string"))
+    return map_arrow(spread(archives), parsed, schema).withColumn("html", F.col("html").cast("string"))
 
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:

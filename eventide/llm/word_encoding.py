@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.encoding import PLAIN, REMEMBERED, WORD_LEVEL, byte_letters, plain_tokenizer, tokenizer_json
 from eventide.llm.lexicon import Lexicon, compile_words
-from eventide.llm.shared import map_arrow, open_filesystem, read_table
+from eventide.llm.shared import map_arrow, open_filesystem, read_table, stored
 from eventide.session import job_folder
 
 #: Words in the lexicon.
@@ -140,7 +140,10 @@ class WordEncoder:
 
 
 def frequent_words(docs: DataFrame, text_col: str, most: int) -> list[str]:
-    """The ``most`` frequent words of all texts, in lower case and without punctuation around them."""
+    """Frequent words of all texts, in lower case and without punctuation around them: nearly ``most``, never more.
+
+    Words are taken from a count on that a histogram of the counts gives, so that no more of them reach the driver.
+    """
 
     def counted(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
@@ -153,7 +156,13 @@ def frequent_words(docs: DataFrame, text_col: str, most: int) -> list[str]:
 
     counts = map_arrow(docs.select(F.col(text_col).alias("text")), counted, "word string, n long")
     totals = counts.where("word <> '' and length(word) < 40").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in totals.orderBy(F.desc("n"), "word").limit(most).collect()]
+    totals = stored(totals.withColumn("level", F.floor(F.log("n") * 16)), "word-totals", "zstd")
+    left, least = most, None
+    for level, size in sorted(totals.groupBy("level").count().collect(), reverse=True):  # a few hundred levels
+        if size > left:
+            break
+        left, least = left - size, level
+    return [] if least is None else [row.word for row in totals.where(F.col("level") >= least).select("word").collect()]
 
 
 def compiled_lexicon(spark: SparkSession, words: list[str], definition: str) -> str:

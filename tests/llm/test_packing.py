@@ -59,3 +59,11 @@ def test_documents_are_placed_whole(spark):
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_empty_table(spark):
     assert packed_sequences(spark.createDataFrame([], "doc_id long, text string"), tokenizer_json(BYTE_LEVEL)).collect() == []
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_places_do_not_depend_on_the_order_of_rows(spark):
+    """A task that runs again after a lost executor may get its rows in another order."""
+    docs = spark.createDataFrame([(i, "ab c " * (i % 40)) for i in range(300)], "doc_id long, text string")
+    places = [sorted(tuple(r) for r in packed_sequences(d, tokenizer_json(BYTE_LEVEL), capacity=64).drop("ids").collect()) for d in (docs, docs.orderBy("text").repartition(5))]
+    assert places[0] == places[1]

@@ -58,3 +58,12 @@ def test_texts_round_trip_through_the_lexicon(spark, monkeypatch):
 @needs_tokenizer
 def test_empty_table(spark):
     assert we.encoded_texts(spark.createDataFrame([], "doc_id long, text string"), tokenizer_json(WORD_LEVEL)).collect() == []
+
+
+def test_frequent_words_are_the_most_frequent(spark):
+    """Invented words, the k-th of them k times: those chosen are the last ones, and never too many."""
+    docs = spark.createDataFrame([(" ".join(f"W{k}," for k in range(1, 60) for _ in range(k)),), (None,), ("",)], "text string")
+    for most in (1, 20, 1000):
+        words = we.frequent_words(docs, "text", most)
+        assert len(words) <= most and set(words) == {f"w{k}" for k in range(60 - len(words), 60)}
+    assert len(words) == 59 and len(we.frequent_words(docs, "text", 20)) > 12
