@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.time import micros
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import sliding_count
 from eventide.session import job_folder
@@ -36,6 +37,25 @@ def hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_urls(accepted(parsed))
 
 
+def client_peak_rates(spark: SparkSession, data_dir: str, span: str = "60 seconds") -> DataFrame:
+    """Per client: all its requests, the most in any ``span``, and when the first such span began.
+
+    Requests are added up per client and time first. A client's hours are looked at apart, each
+    with the span after it, so that one very busy client is spread over many tasks.
+    """
+    length, hour = micros(span), micros("1 hour")
+    if length > hour:
+        raise ValueError("the span may be an hour at most")
+    requests = accepted(parse_access_log(read_table(spark, data_dir, "access_log_lines"), columns=["ip", "ts"]))
+    times = requests.groupBy("ip", F.unix_micros("ts").alias("us")).agg(F.count("*").alias("n"))
+    own, into = F.floor(F.col("us") / hour), F.pmod("us", F.lit(hour))
+    times = times.withColumn("own", own).withColumn("hour", F.explode(F.when(into < length, F.array(own, own - 1)).otherwise(F.array(own))))
+    ahead = Window.partitionBy("ip", "hour").orderBy("us").rangeBetween(0, length - 1)
+    loads = times.withColumn("load", F.sum("n").over(ahead)).where("hour = own")
+    peaks = loads.groupBy("ip").agg(F.sum("n").alias("requests"), F.max(F.struct("load", (-F.col("us")).alias("before"))).alias("top"))
+    return peaks.select("ip", "requests", F.col("top.load").alias("peak"), F.timestamp_micros(-F.col("top.before")).alias("peak_start"))
+
+
 # --- Reference statements (DuckDB) used by the tests -------------------------------------------
 
 ACCESS_PARSED_CTE = """
@@ -74,3 +94,11 @@ SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 60) AS window_end, ur
 FROM counts QUALIFY rnk <= 3
 """
 )
+
+CLIENT_PEAK_RATES_SQL = (
+    "WITH " + ACCESS_PARSED_CTE + """,
+loads AS (
+  SELECT ip, ts, count(*) OVER (PARTITION BY ip ORDER BY epoch(ts)::BIGINT RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING) AS load FROM access_ok)
+SELECT ip, count(*) AS requests, max(load) AS peak, arg_min(ts, (-load, ts)) AS peak_start FROM loads GROUP BY ip
+"""
+)

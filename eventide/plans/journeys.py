@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import bucket_index
 from eventide.operators.prefix import prefix_aggregate
 from eventide.operators.ranking import top_n
+from eventide.operators.sequence import materialize
 from eventide.operators.windows import tumble
 from eventide.plans.behavior import BEHAVIOR_INGEST_SQL
 from eventide.sources.parsers import accepted, parse_behavior
@@ -51,6 +52,39 @@ def next_items(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     return ranked.select("item_id", "next_item_id", "cnt", F.col("rnk").cast("int").alias("rnk"))
 
 
+def shared_buyers(baskets: DataFrame, part_items: int = 1000) -> DataFrame:
+    """Users who bought both of two items: item_id < other_id, with the number of buyers of each and of both.
+
+    ``baskets`` has a row (user_id, item_id, n_buyers) per user and item. Large baskets are cut
+    into parts of about ``part_items``, and each part is compared with the basket in its own task.
+    """
+    parts = baskets.groupBy("user_id").agg(F.ceil(F.count("*") / part_items).alias("parts"))
+    sized = baskets.join(parts, "user_id")
+    left = sized.withColumn("part", F.pmod(F.xxhash64("item_id"), "parts"))
+    right = sized.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("item_id").alias("other_id"), F.col("n_buyers").alias("n_other"))
+    pairs = left.join(right, ["user_id", "part"]).where("item_id < other_id")
+    return pairs.groupBy("item_id", "other_id").agg(F.max("n_buyers").alias("n_buyers"), F.max("n_other").alias("n_other"), F.count("*").alias("buyers"))
+
+
+def bought_together(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """For each item, the ``n`` other items that its buyers most often also bought.
+
+    Only items with several buyers are paired in full. An item with one buyer shares that buyer at
+    most, so that of a basket only its ``n`` + 1 least bought items can rank in such pairs.
+    """
+    buys = materialize(behavior_events(spark, data_dir, "user_id", "item_id", "behavior").where("behavior = 'buy'").select("user_id", "item_id").distinct())
+    baskets = materialize(buys.join(buys.groupBy("item_id").agg(F.count("*").alias("n_buyers")), "item_id"))
+    pairs = shared_buyers(baskets.where("n_buyers > 1"))
+    mirrored = pairs.select(F.col("other_id").alias("item_id"), F.col("item_id").alias("other_id"), F.col("n_other").alias("n_buyers"), F.col("n_buyers").alias("n_other"), "buyers")
+    rarest = top_n(baskets, ["user_id"], [F.asc("n_buyers"), F.asc("item_id")], n + 1)
+    rarest = rarest.select("user_id", F.col("item_id").alias("other_id"), F.col("n_buyers").alias("n_other"))
+    single = baskets.join(rarest, "user_id").where("item_id <> other_id AND (n_buyers = 1 OR n_other = 1)")
+    found = pairs.unionByName(mirrored).unionByName(single.select(*pairs.columns[:-1], F.lit(1).cast("bigint").alias("buyers")))
+    either = F.col("n_buyers") + F.col("n_other") - F.col("buyers")
+    ranked = top_n(found.withColumn("either", either), ["item_id"], [F.desc("buyers"), F.asc("either"), F.asc("other_id")], n)
+    return ranked.select("item_id", F.col("other_id").alias("other_item_id"), "buyers", (F.col("buyers") / F.col("either")).alias("similarity"), F.col("rnk").cast("int").alias("rnk"))
+
+
 def user_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each user's visits: lines no more than the gap apart, with their items and purchases.
 
@@ -159,3 +193,14 @@ counts AS (SELECT item_id, next_item_id, count(*) AS cnt FROM steps WHERE item_i
 SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY cnt DESC, next_item_id) AS INTEGER) AS rnk
 FROM counts QUALIFY rnk <= 3
 """
+
+BOUGHT_TOGETHER_SQL = f"""
+{_EVENTS}, buys AS (SELECT DISTINCT user_id, item_id FROM events WHERE behavior = 'buy'),
+items AS (SELECT item_id, count(*) AS n FROM buys GROUP BY 1),
+pairs AS (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS buyers
+          FROM buys a JOIN buys b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL)
+SELECT p.*, buyers / (i.n + o.n - buyers) AS similarity,
+       CAST(row_number() OVER (PARTITION BY p.item_id ORDER BY buyers DESC, i.n + o.n - buyers, other_item_id) AS INTEGER) AS rnk
+FROM pairs p JOIN items i ON i.item_id = p.item_id JOIN items o ON o.item_id = p.other_item_id
+QUALIFY rnk <= 3
+"""

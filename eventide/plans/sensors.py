@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import micros
 from eventide.operators import joins, stateful
 from eventide.operators.prefix import prefix_aggregate, range_bucket
 from eventide.operators.ranking import top_k_values
+from eventide.operators.sequence import next_rows_within
 from eventide.operators.windows import window_aggregate
 from eventide.session import job_folder
 from eventide.sources.sinks import write_apart
@@ -174,6 +176,23 @@ def rising_temp_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stateful.rising_alerts(readings(spark, data_dir), "1 second")
 
 
+def sensor_minute_series(spark: SparkSession, data_dir: str, step: str = "1 minute", max_gap: str = "5 minutes") -> DataFrame:
+    """An evenly spaced series per sensor: the mean of each ``step``, repeated over gaps of up to ``max_gap``.
+
+    Repeated readings count once. Longer gaps stay open, and nothing is added before a sensor's
+    first reading or after its last. Each step looks only as far ahead as a gap may reach, so that
+    a sensor's days are handled apart.
+    """
+    length, reach = micros(step), micros(max_gap) + micros(step)
+    distinct = readings(spark, data_dir).where("temp IS NOT NULL").select("sensor_id", "ts", "temp").distinct()
+    means = window_aggregate(distinct, ["sensor_id"], step, [F.avg("temp").alias("temp")]).select("sensor_id", "window_start", "temp")
+    ahead = next_rows_within(means, ["sensor_id"], [], 1, reach + length, ts="window_start", seq="window_start", bucket="1 day")
+    start, following = F.unix_micros("window_start"), F.unix_micros("next1.ts")
+    last = F.when(following - start <= reach, following - length).otherwise(start)
+    filled = ahead.withColumn("start", start).withColumn("us", F.explode(F.sequence("start", last, F.lit(length))))
+    return filled.select("sensor_id", F.timestamp_micros("us").alias("minute_start"), "temp", (F.col("us") > F.col("start")).alias("is_filled"))
+
+
 # --- Reference statements (DuckDB) used by the tests -------------------------------------------
 
 def _window_sql(aggs: str, size_s: int = 5) -> str:
@@ -266,3 +285,11 @@ def proctime_window_counts(df: DataFrame, keys: list[str]) -> DataFrame:
 def proctime_tumble_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor over tumbling and hopping windows of processing time."""
     return proctime_window_counts(readings(spark, data_dir).select("sensor_id"), ["sensor_id"])
+
+SENSOR_MINUTE_SERIES_SQL = """
+WITH once AS (SELECT DISTINCT sensor_id, ts, temp FROM sensor_readings WHERE temp IS NOT NULL),
+means AS (SELECT sensor_id, date_trunc('minute', ts) AS m, avg(temp) AS temp FROM once GROUP BY ALL),
+ahead AS (SELECT *, date_diff('minute', m, lead(m) OVER (PARTITION BY sensor_id ORDER BY m)) AS steps FROM means)
+SELECT sensor_id, m + to_minutes(i) AS minute_start, temp, i > 0 AS is_filled
+FROM ahead, range(0, 6) r(i) WHERE i = 0 OR (steps <= 6 AND i < steps)
+"""
