@@ -122,6 +122,9 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with their own columns."""
+    """One document of each group of equal texts, that with the largest id, with all its columns.
+
+    Null equals empty here, so that one document without text stays.
+    """
     gone = exact_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

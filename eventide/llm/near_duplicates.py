@@ -182,6 +182,9 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each component, with its own columns."""
+    """One document of each component, that with the smallest id, with all its columns.
+
+    Documents without words, null texts among them, are nobody's copies and all stay.
+    """
     gone = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

@@ -144,6 +144,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents predicted to be good, with their own columns."""
+    """The documents predicted to be good, with their own columns and any others they have.
+
+    Null and empty texts are scored like any other. Without labels of both classes none is dropped.
+    """
     rejected = quality_scores(docs, labels).where("predicted = 0").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
