@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bytes_view import inverse_powers, mixed, prefix_hashes, slices, span_hashes, text_bytes
+from eventide.llm.bytes_view import byte_hashes, inverse_powers, mixed, prefix_hashes, slices, span_hashes, text_bytes
 from eventide.llm.shared import map_arrow, read_table, stored_by
 from eventide.llm.suffix_array import permuted_common_prefixes, suffix_array
 
@@ -90,6 +90,11 @@ def _dealt(keys: np.ndarray, parts: int) -> tuple[list[int], list[int]]:
     return part[starts].tolist(), [*starts.tolist(), len(part)]
 
 
+def _runs(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, as many as its count."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 class _Pieces:
     """What of a block may stand in other documents: pieces, and equal ones merged, ordered by shard key."""
 
@@ -98,11 +103,11 @@ class _Pieces:
         mark = marks[_listed(text, anchor)[2]] if len(marks) else np.zeros(0, np.uint8)
         keep, many = np.flatnonzero(mark == 1), np.flatnonzero(mark == 2)
         counts = end[many] - begin[many]
-        single = np.repeat(begin[many] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        single = _runs(begin[many], counts)
         prefix = prefix_hashes(data)
         start, stop = np.concatenate([begin[keep], single]), np.concatenate([end[keep] - 1, single]) + window
         key = np.concatenate([anchor[keep], span_hashes(prefix, single, single + window)])
-        content = mixed(span_hashes(prefix, start, stop) + (stop - start).astype(np.uint64))
+        content = byte_hashes(data, start, stop)
         text = np.concatenate([text[keep], np.repeat(text[many], counts)])
         order = np.lexsort((text, content, key))
         self.start, self.stop, self.text = start[order], stop[order], text[order]
@@ -111,6 +116,7 @@ class _Pieces:
         new[1:] = (key[1:] != key[:-1]) | (content[1:] != content[:-1])
         self.first = np.flatnonzero(new)  # of equal pieces, the one in the earliest document
         self.merged = np.cumsum(new) - 1
+        self.times = np.bincount(self.merged, self.text == self.text[self.first][self.merged], len(self.first)).astype(np.int64)  # it has the piece
         self.key, self.content = key[new], content[new]
 
 
@@ -278,9 +284,11 @@ def repeated_passages(
             base = np.cumsum([0, *(len(f["firsts"]) // 8 for f in found)])
             for f, b in zip(found, base):
                 piece, start, end = np.frombuffer(f["spans"], np.int64).reshape(-1, 3).T
-                at = pieces.start[pieces.first[piece + b]]
-                np.add.at(edges, at + start, 1)
-                np.add.at(edges, at + end, -1)
+                # The first document may have the piece more than once.
+                times = pieces.times[piece + b]
+                at = pieces.start[_runs(pieces.first[piece + b], times)]
+                np.add.at(edges, at + np.repeat(start, times), 1)
+                np.add.at(edges, at + np.repeat(end, times), -1)
             gone = np.cumsum(edges)[:-1] > 0
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]

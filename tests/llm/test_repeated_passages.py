@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from eventide.llm import repeated_passages as rp
@@ -47,6 +48,25 @@ def test_removed_bytes_match_all_windows(spark, monkeypatch, frequent, block, pa
     assert got == brute_force(rows, 50)
 
 
+def test_a_passage_repeated_in_its_own_document(spark):
+    """Made-up texts: the second document has a piece twice, of which the first document holds a part."""
+    rng = random.Random(1)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    held, around = letters(55), letters(30)
+    rows = [(1, letters(40) + held + letters(40)), (2, (around + held + around + "#") * 2), (3, letters(100))]
+    got = {r[0]: tuple(r[1:]) for r in rp.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute_force(rows, 50) and got[2][1:3] == (110, 2)
+
+
+def test_patterned_pieces_are_told_apart():
+    """Two made-up words in the order of the Thue-Morse sequence and its opposite, which sums of powers can't tell apart."""
+    words = ["ggaeihgehfjdicecbjeijcebb fhi" + c for c in "AB"]
+    texts = ["".join(words[bin(k).count("1") % 2 ^ flip] for k in range(1 << 11)).encode() for flip in (0, 1)]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.array([0, len(texts[0]), 2 * len(texts[0])])
+    pieces = rp._Pieces(data, offsets, np.ones(1, np.uint8), 50)  # both texts have one anchor, and so one piece
+    assert len(pieces.first) == len(pieces.merged) == 2
+
+
 def test_cleaned_documents_keep_their_columns(spark):
     passage = "the same made-up passage, which is longer than fifty bytes in all"
     docs = spark.createDataFrame([(1, passage, 0, None), (2, "ö" + passage + "ü", 0, "s"), (3, None, 0, "s")], "doc_id long, text string, n_chars long, body string")
