@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from eventide.plans import behavior, live, logins, marketing
+from eventide.sources.tables import SCHEMAS
 from eventide.streaming.feeds import FeedWindows
 from eventide.streaming.ledger import BatchLedger
 from eventide.streaming.timers import settled_bursts
@@ -37,6 +38,17 @@ def test_join_state_forgets_old_rows(spark, sf001):
     assert held < rows / 10
 
 
+def test_a_busy_user_is_joined_in_stretches(spark):
+    """A made-up user clicks and browses every minute; no row meets more than the rows of one stretch."""
+    root = tempfile.mkdtemp(prefix="live-test-")
+    rows = [(2 * k + n, "u", kind, "web", at(60 * k + 60)) for k in range(300) for n, kind in enumerate(("CLICK", "BROWSE"))]
+    spark.createDataFrame(rows, SCHEMAS["app_marketing"]).write.parquet(f"{root}/app_marketing.parquet")
+    out = live.click_browse_stream(spark, root, folder=root + "/job")
+    assert out.count() == sum(min(k, 10) + 1 for k in range(300))
+    state = spark.read.format("statestore").option("joinSide", "right").option("batchId", 0).load(root + "/job/checkpoint")
+    assert state.count() == 300 and state.groupBy("key").count().agg({"count": "max"}).first()[0] <= 10
+
+
 @pytest.mark.parametrize("parts, stop", [(1, 1), (5, 2)])
 def test_bursts_equal_those_of_the_whole_table(spark, sf001, parts, stop):
     out, folder = _resumed(spark, live.login_bursts_stream, sf001, "login_events", parts, stop)
