@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.strings import register_string_hash_code
-from eventide.operators.prefix import range_bucket
+from eventide.operators.prefix import DEFAULT_ROWS_PER_BUCKET
 from eventide.operators.user_code import map_rows, register_mean_aggregate, register_table_function, table_aggregate, window_apply
 from eventide.sources.tables import read_table
 
@@ -21,14 +22,25 @@ def fingerprint_keys(spark: SparkSession, data_dir: str, factor: int = 31) -> Da
     return spark.sql(f"SELECT seq, sensor_id, {fn}(sensor_id, {int(factor)}) AS code FROM {READINGS_VIEW}")
 
 
+def in_parts(df: DataFrame, key: str, row_id: str, rows: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``chunk``, which splits keys of more than ``rows`` rows into parts of about so many and leaves others whole.
+
+    So there are hardly more parts than keys, however many rows and keys there are.
+    """
+    busy = df.groupBy(F.col(key).alias("busy")).agg(F.ceil(F.count("*") / rows).alias("parts")).where("parts > 1")
+    # Fewer busy keys than one for every ``rows`` rows.
+    marked = df.join(F.broadcast(busy), F.col(key).eqNullSafe(F.col("busy")), "left")
+    return marked.withColumn("chunk", F.coalesce(F.pmod(F.xxhash64(row_id), "parts"), F.lit(0))).drop("busy", "parts")
+
+
 def udaf_mean_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature per sensor from a registered user-defined aggregate of sum and count.
 
-    The SQL accumulates per sensor and bounded range of seq, then merges per sensor.
+    The SQL accumulates per sensor, a busy one's readings in bounded parts, then merges per sensor.
     """
     partial, merge = register_mean_aggregate(spark, "avg_temp")
-    readings = read_table(spark, data_dir, "sensor_readings")
-    readings.withColumn("chunk", range_bucket(readings, "seq")).createOrReplaceTempView(READINGS_VIEW)
+    readings = read_table(spark, data_dir, "sensor_readings").select("seq", "sensor_id", "temp")
+    in_parts(readings, "sensor_id", "seq").createOrReplaceTempView(READINGS_VIEW)
     return spark.sql(f"""
         SELECT sensor_id, CASE WHEN acc[1] = 0 THEN NULL ELSE acc[0] / acc[1] END AS avg_temp
         FROM (SELECT sensor_id, {merge}(acc) AS acc
