@@ -33,12 +33,25 @@ def window_aggregate(
     return tumble(df, size, ts_col).groupBy(*keys, "window_start", "window_end").agg(*aggs)
 
 
+#: Rows whose windows one task counts at a time.
+ROWS_PER_TASK = 1 << 17
+
+
+def tasks_for(rows: int) -> int:
+    """Tasks to spread ``rows`` over where each becomes many windows.
+
+    Adaptive execution merges partitions by the size they have before, so their number is given.
+    """
+    return rows // ROWS_PER_TASK + 1
+
+
 def sliding_count(
-    df: DataFrame, keys: Sequence[str], size: str | int, slide: str | int, ts_col: str = "ts", name: str = "cnt"
+    df: DataFrame, keys: Sequence[str], size: str | int, slide: str | int, ts_col: str = "ts", name: str = "cnt", tasks: int | None = None
 ) -> DataFrame:
     """Rows per key and sliding window ``[start, start + size)``, start a multiple of ``slide``.
 
     A row belongs to every window holding its time.  Windows without rows are absent.
+    ``tasks`` (see :func:`tasks_for`) bounds the memory of a task on large inputs with many keys.
     """
     size_us, slide_us = micros(size), micros(slide)
     if size_us % slide_us:
@@ -54,7 +67,7 @@ def sliding_count(
         windows = panes.withColumn("__start", F.col("__pane"))
         out = windows.select(*keys, "__start", F.col("__n").alias(name))
     else:
-        windows = panes.withColumn(
+        windows = (panes.repartition(tasks, *keys) if tasks and keys else panes).withColumn(
             "__start", F.explode(F.sequence(F.col("__pane") - F.lit((per - 1) * slide_us), F.col("__pane"), F.lit(slide_us)))
         )
         out = windows.groupBy(*keys, "__start").agg(F.sum("__n").alias(name))

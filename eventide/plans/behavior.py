@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import sliding_count, tumble
+from eventide.operators.windows import sliding_count, tasks_for, tumble
 from eventide.session import job_folder
 from eventide.sources.parsers import accepted, parse_behavior
 from eventide.sources.sinks import write_apart
@@ -32,16 +32,23 @@ def page_view_rows(spark: SparkSession, data_dir: str, columns=("user_id", "item
     return accepted(parsed).where(F.col("behavior") == F.lit("pv")).select(*columns)
 
 
-def rank_hot_items(views: DataFrame, size: str = HOT_ITEMS_SIZE, slide: str = HOT_ITEMS_SLIDE, n: int = HOT_ITEMS_N) -> DataFrame:
+def counting_tasks(spark: SparkSession, data_dir: str) -> int:
+    """Tasks that count the windows of all behaviour lines; the number of lines comes from the files' footers."""
+    return tasks_for(read_table(spark, data_dir, "behavior_lines").count())
+
+
+def rank_hot_items(
+    views: DataFrame, size: str = HOT_ITEMS_SIZE, slide: str = HOT_ITEMS_SLIDE, n: int = HOT_ITEMS_N, tasks: int | None = None
+) -> DataFrame:
     """Top ``n`` items by views per sliding window; ties by item_id ascending."""
-    counts = sliding_count(views, ["item_id"], size, slide)
+    counts = sliding_count(views, ["item_id"], size, slide, tasks=tasks)
     ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_start", "window_end", "item_id", "cnt", F.col("rnk").cast("int"))
 
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 3 most viewed items per one-hour window sliding by five minutes."""
-    return rank_hot_items(page_view_rows(spark, data_dir, ["item_id", "ts"]))
+    return rank_hot_items(page_view_rows(spark, data_dir, ["item_id", "ts"]), tasks=counting_tasks(spark, data_dir))
 
 
 HOT_ITEMS_VIEW = "behavior_page_views"
@@ -51,7 +58,8 @@ WITH panes AS (
   SELECT item_id, window.start AS pane, count(*) AS n
   FROM {HOT_ITEMS_VIEW} GROUP BY window(ts, '5 minutes'), item_id
 ), starts AS (
-  SELECT item_id, n, explode(transform(sequence(0, 11), k -> pane - make_dt_interval(0, 0, 5 * k))) AS window_start FROM panes
+  SELECT item_id, n, explode(transform(sequence(0, 11), k -> pane - make_dt_interval(0, 0, 5 * k))) AS window_start
+  FROM (SELECT /*+ REPARTITION({{tasks}}, item_id) */ * FROM panes)
 ), counts AS (
   SELECT window_start, item_id, sum(n) AS cnt FROM starts GROUP BY window_start, item_id
 )
@@ -64,12 +72,12 @@ WHERE rnk <= 3
 def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot-items ranking as one SQL statement over a view of (item_id, ts)."""
     page_view_rows(spark, data_dir, ["item_id", "ts"]).createOrReplaceTempView(HOT_ITEMS_VIEW)
-    return spark.sql(HOT_ITEMS_SPARK_SQL)
+    return spark.sql(HOT_ITEMS_SPARK_SQL.format(tasks=counting_tasks(spark, data_dir)))
 
 
 def sliding_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per item in every one-hour window sliding by five minutes."""
-    counts = sliding_count(page_view_rows(spark, data_dir, ["item_id", "ts"]), ["item_id"], HOT_ITEMS_SIZE, HOT_ITEMS_SLIDE)
+    counts = sliding_count(page_view_rows(spark, data_dir, ["item_id", "ts"]), ["item_id"], HOT_ITEMS_SIZE, HOT_ITEMS_SLIDE, tasks=counting_tasks(spark, data_dir))
     return counts.select("window_start", "window_end", "item_id", "cnt")
 
 
