@@ -18,6 +18,7 @@ from eventide.functions.time import micros
 from pyspark import StorageLevel
 
 from eventide.operators.prefix import arrival_max_before, bucket_from_stats
+from eventide.operators.windows import tasks_for
 from eventide.streaming.ledger import FINAL_BATCH, BatchLedger
 
 
@@ -81,7 +82,9 @@ class WindowedCounts:
         panes = counted.select(*self.keys, pane.alias("__pane"), first.alias("__first")).where("__first <= __pane")
         panes = panes.groupBy(*self.keys, "__pane", "__first").agg(F.count(F.lit(1)).alias("cnt"))
         starts = F.explode(F.sequence("__first", "__pane", F.lit(self.slide))).alias("start_us")
-        counts = self._open_windows(self.ledger.last_batch(batch_id), m_prev).unionByName(panes.select(*self.keys, starts, "cnt"))
+        still_open = self._open_windows(self.ledger.last_batch(batch_id), m_prev)
+        tasks = tasks_for(stats["n"] + still_open.count() * self.slide // self.size)
+        counts = still_open.unionByName(panes.select(*self.keys, starts, "cnt")).repartition(tasks, *self.keys, "start_us")
         self.ledger.write(counts.groupBy(*self.keys, "start_us").agg(F.sum("cnt").alias("cnt")), "windows", batch_id)
         high = max([v for v in (m_prev, stats["top"]) if v is not None], default=None)
         if high is not None:

@@ -1,8 +1,11 @@
 """Physical-plan checks: pruning and pushdown at the scan, no Python in native jobs, bounded exchanges."""
 
+import re
+
 import pytest
 
-from eventide.plans import access, behavior, keyed, sensors
+from eventide.operators import windows
+from eventide.plans import access, behavior, keyed, sensors, streams
 
 
 def plan(df):
@@ -39,3 +42,18 @@ def test_filter_reaches_scan(spark, sf001):
 
 def test_smoke_controls_are_broadcast(spark, sf001):
     assert "Broadcast" in plan(sensors.smoke_temp_alert(spark, sf001))
+
+
+@pytest.mark.parametrize("job", [behavior.hot_items, behavior.hot_items_sql, behavior.sliding_item_counts])
+def test_windows_are_counted_by_tasks_in_step_with_the_rows(spark, sf001, job, monkeypatch):
+    lines = spark.read.parquet(f"{sf001}/behavior_lines.parquet").count()
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", lines // 10)
+    assert re.search(rf"hashpartitioning\(item_id#\d+, {lines // (lines // 10) + 1}\)", plan(job(spark, sf001)))
+
+
+def test_live_windows_are_counted_by_tasks_in_step_with_the_rows(spark, sf001, monkeypatch, tmp_path):
+    """Each task that counts the windows of a batch writes a file of them."""
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 1000)
+    views = behavior.page_view_rows(spark, sf001).count()
+    streams.hot_items_stream(spark, sf001, folder=str(tmp_path))
+    assert len(list((tmp_path / "windows").rglob("*.parquet"))) == views // 1000 + 1
