@@ -84,11 +84,21 @@ FROM {TEXT_VIEW} l, LATERAL split_tokens(l.value, '#') t
 """
 
 
+#: Bytes of different lines in one part of the result. Parquet's dictionaries hold up to 1 MB, beyond which
+#: a line is written again for each of its words.
+LINE_BYTES = 1 << 19
+
+
 def lateral_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SQL table function joined laterally: each '#'-separated word with its source line and UTF-16 length."""
+    """SQL table function joined laterally: each '#'-separated word with its source line and UTF-16 length.
+
+    Lines are dealt to parts of about ``LINE_BYTES``, so that files of the result store every line once.
+    """
     spark.sql(SPLIT_TOKENS_FUNCTION)
     spark.sql(UTF16_LENGTH_FUNCTION)
-    text_lines(spark, data_dir).createOrReplaceTempView(TEXT_VIEW)
+    lines = text_lines(spark, data_dir)
+    size = lines.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    lines.repartition(size // LINE_BYTES + 1, "line_no").createOrReplaceTempView(TEXT_VIEW)
     return spark.sql(LATERAL_SPLIT_SQL_TEXT)
 
 

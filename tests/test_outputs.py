@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.plans import behavior, keyed, sensors, stores, streams
+from eventide.plans import behavior, keyed, sensors, stores, streams, text
 from eventide.sources.sinks import topic_line_number
 from eventide.sources.tables import read_table
 from eventide.streaming.ledger import BatchLedger
@@ -63,3 +63,13 @@ def test_outputs_are_written_apart(spark, sf001, tmp_path):
 def test_temperatures_have_no_exponent(spark):
     rows = spark.createDataFrame([(12345678.5,), (0.0005,), (72.25,), (1e7,), (-3.0,)], "temp double")
     assert [r[0] for r in rows.select(stores.decimal_text("temp")).collect()] == ["12345678.5", "0.0005", "72.25", "10000000.0", "-3.0"]
+
+
+def test_split_lines_are_stored_once(spark, tmp_path):
+    """Made-up lines of 3 MB in all, each with 40 words: the result's files don't repeat a line for every word."""
+    words = "array_join(transform(sequence(1, 40), k -> sha2(concat(id, ' ', k), 256)), '#') AS value"
+    spark.range(1200).selectExpr("id AS line_no", words).coalesce(1).write.parquet(f"{tmp_path}/text_lines.parquet")
+    text.lateral_split(spark, str(tmp_path)).write.parquet(f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 48_000
+    size = lambda name: sum(f.stat().st_size for f in (tmp_path / name).glob("*.parquet"))
+    assert size("out") < 3 * size("text_lines.parquet")
