@@ -24,6 +24,19 @@ def test_encoder_gives_the_library_ids(monkeypatch):
         assert encoder.encode(text) == ids_of(tokenizer, text)[:-4], repr(text)
 
 
+def test_the_library_is_asked_once_for_a_word(monkeypatch):
+    """Marks around a word and line ends before it don't make it a new one."""
+    asked, word = [], TextEncoder._word
+    monkeypatch.setattr(TextEncoder, "_word", lambda self, text: asked.append(text) or word(self, text))
+    definition = tokenizer_json(BYTE_LEVEL)
+    tokenizer, encoder = plain_tokenizer(definition), TextEncoder(definition)
+    for text in ["The été fox, the fox. The\nfox: (fox)\nfox; été!", "A (fox) fox.\nfox"]:
+        assert encoder.encode(text) == ids_of(tokenizer, text)[:-4], repr(text)
+    assert asked.count("Ġfox") == 1 and asked.count("fox") == 1 and asked.count("ĠÃ©tÃ©") == 1
+    for text in ["A fox.\n\nThe fox\n sat\n", "a \nfox fox\n\n fox", "fox\n", "\nfox\n\tfox"]:
+        assert encoder.encode(text) == ids_of(tokenizer, text)[:-4], repr(text)
+
+
 def test_blocks_round_trip():
     rng = np.random.default_rng(1)
     for most in (1, 3, 300, 70_000, 2**31):
