@@ -1,9 +1,9 @@
 """Quality rules: word and line statistics, and bands for each language's perplexity under an n-gram model.
 
 The model is modified Kneser-Ney over characters, of order five. Spark counts the n-grams of all texts,
-of every language together, so that a quoted foreign passage doesn't stand out. The model's n-grams are packed
-numbers in one sorted array with their values beside it, which every task holds: it grows with what the corpus
-has to say, up to ``MOST`` n-grams of an order, from where the rarest are left to shorter ones.
+of every language together, so that a quoted foreign passage doesn't stand out, and joins give each its
+probability. Every task holds the most frequent n-grams as packed numbers in one sorted array with their values
+beside it; where texts have others, these are joined with their values.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.bytes_view import SPACE, byte_hashes, mixed, slices, text_bytes, words
@@ -23,7 +22,7 @@ from eventide.llm.shared import map_arrow, read_table, stored
 
 #: Longest n-grams, and bits that a character takes in them.
 ORDER, BITS = 5, 12
-#: At most about so many n-grams of each order are kept: about 50 MB an order.
+#: At most so many n-grams of an order are held by tasks: about 50 MB. Others are joined.
 MOST = 4_000_000
 
 _MARKED = np.zeros(256, bool)
@@ -153,11 +152,11 @@ def discounts(times: list[int]) -> list[float]:
     return [0.0] + [float(np.clip(k - (k + 1) * ratio * times[k] / max(1, times[k - 1]), 0.1, k - 0.05)) for k in (1, 2, 3)]
 
 
-def kneser_ney(counts: DataFrame, most: int = MOST) -> NgramModel:
-    """The model of (gram, n): every distinct n-gram of the longest order once, with its count.
+def probabilities(counts: DataFrame) -> dict[int, DataFrame]:
+    """For each order, every n-gram with its log2 probability, from (gram, n): the distinct ones of the longest order.
 
-    Shorter n-grams count the different symbols before them. Discounts and what contexts give away are taken
-    over all n-grams; with more than ``most`` of an order, those with the smallest counts aren't kept.
+    Shorter n-grams count the different symbols before them. Returns gram, n, left (its count less the discount),
+    total (the counts of its context) and value.
     """
     level, levels = counts.select(F.lit(ORDER).alias("length"), "gram", "n"), []
     for order in range(ORDER - 1, -1, -1):
@@ -165,34 +164,49 @@ def kneser_ney(counts: DataFrame, most: int = MOST) -> NgramModel:
         shorter = level.groupBy(F.col("gram").bitwiseAND((1 << BITS * order) - 1).alias("gram")).agg(F.count("*").alias("n"))
         level = shorter.select(F.lit(order).alias("length"), "gram", "n")
     ngrams = stored(reduce(DataFrame.union, levels), "ngrams-by-length")
-
+    times = {length: found for length, *found in ngrams.groupBy("length").agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).collect()}
+
+    rated: dict[int, DataFrame] = {}
+    for order in range(1, ORDER + 1):
+        cut = F.element_at(F.array(*map(F.lit, discounts(times.get(order, [0] * 4))[1:])), F.least("n", F.lit(3)).cast("int"))
+        context = Window.partitionBy(F.shiftright("gram", BITS))  # holds one n-gram for each symbol at most
+        sums = [F.sum("n").over(context).alias("total"), F.sum(cut).over(context).alias("freed")]
+        level = ngrams.where(F.col("length") == order).select("gram", "n", (F.col("n") - cut).alias("left"), *sums)
+        if order == 1:
+            level = level.withColumn("lower", F.lit(-float(BITS)))
+        else:
+            shorter = rated[order - 1].select(F.col("gram").alias("end"), F.col("value").alias("lower"))
+            level = level.join(shorter, F.col("gram").bitwiseAND((1 << BITS * (order - 1)) - 1) == F.col("end"))
+        value = F.log2((F.col("left") + F.col("freed") * F.pow(F.lit(2.0), "lower")) / F.col("total")).cast("float")
+        rated[order] = stored(level.select("gram", "n", "left", "total", value.alias("value")), f"ngrams-of-{order}")
+    return rated
+
+
+def most_frequent(ngrams: DataFrame, most: int) -> DataFrame:
+    """The n-grams from a count on that no more than ``most`` reach."""
     powers = [1 << k for k in range(40)]
-    sizes = ngrams.groupBy("length").agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)], *[F.count_if(F.col("n") >= k) for k in powers]).collect()
-    rules = [(length, next(k for k, size in zip(powers, found[4:]) if size <= most), discounts(found[:4])[1:]) for length, *found in sizes]
-    rules = ngrams.sparkSession.createDataFrame(rules, "length int, least long, cut array<double>")  # a row for each length
-    left = F.col("n") - F.element_at("cut", F.least("n", F.lit(3)).cast("int"))
-    ngrams = ngrams.join(F.broadcast(rules), "length").withColumn("left", F.when(F.col("n") >= F.col("least"), left))
-    sums = ngrams.groupBy("length", F.shiftright("gram", BITS).alias("key")).agg(F.sum("n").alias("total"), F.sum("left").alias("used"))
-    contexts = sums.where("used IS NOT NULL").toArrow()
-    known = ngrams.where("left IS NOT NULL").select("length", F.col("gram").alias("key"), "left").toArrow()
-
-    def of_length(table: pa.Table, order: int) -> list[np.ndarray]:
-        table = table.filter(pc.equal(table["length"], order)).sort_by("key")
-        return [column.to_numpy() for column in table.columns[1:]]
+    sizes = ngrams.agg(*[F.count_if(F.col("n") >= k) for k in powers]).first()
+    return ngrams.where(F.col("n") >= next(k for k, size in zip(powers, sizes) if size <= most))
+
 
+def kneser_ney(counts: DataFrame, most: int = MOST) -> NgramModel:
+    """A model for any text, from (gram, n): every distinct n-gram of the longest order once, with its count.
+
+    It holds the ``most`` frequent n-grams of each order with their probabilities; what these leave of a context
+    goes to shorter ones.
+    """
     model = NgramModel({}, {})
-    for order in range(1, ORDER + 1 if known.num_rows else 1):
-        context, total, used = of_length(contexts, order)
-        gram, left = of_length(known, order)
-        place, freed = np.searchsorted(context, gram >> BITS), total - used
-        lower = 2.0 ** model.score(gram & (1 << BITS * (order - 1)) - 1, order - 1)
-        model.values[order] = gram, np.log2((left + freed[place] * lower) / total[place]).astype(np.float32)
-        model.costs[order] = context, np.log2(freed / total).astype(np.float32)
+    for order, ngrams in probabilities(counts).items():
+        table = most_frequent(ngrams, most).select("gram", "value", "left", "total").toArrow().sort_by("gram")
+        gram, value, left, total = (column.to_numpy() for column in table.columns)
+        context, first = np.unique(gram >> BITS, return_index=True)
+        model.values[order] = gram, value
+        model.costs[order] = context, np.log2(1 - np.add.reduceat(left, first) / total[first]).astype(np.float32)
     return model
 
 
-def fit(docs: DataFrame) -> NgramModel:
-    """Count the characters' n-grams of all texts and turn them into a model."""
+def ngram_counts(docs: DataFrame) -> DataFrame:
+    """Every distinct n-gram of the longest order in all texts, and how often it occurs: gram, n."""
 
     def counted(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         data, offsets = text_bytes(batch["text"])
@@ -200,37 +214,53 @@ def fit(docs: DataFrame) -> NgramModel:
         gram, n = (np.concatenate(x) for x in zip(*parts))
         yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
 
-    counts = map_arrow(docs.select("text"), counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return kneser_ney(stored(counts, "ngrams"))
+    return stored(map_arrow(docs.select("text"), counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "ngrams")
+
 
+def fit(docs: DataFrame) -> NgramModel:
+    """Count the characters' n-grams of all texts and turn them into a model for other texts."""
+    return kneser_ney(ngram_counts(docs))
 
-def quality_rules(docs: DataFrame) -> DataFrame:
+
+def quality_rules(docs: DataFrame, most: int = MOST) -> DataFrame:
     """Judge every document by its statistics and by its perplexity among texts of its language.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed
     (under 50 words, or over half of them in repeated three-word windows), perplexity (per
     character) and kept. Reads ``doc_id`` (unique, not null), ``text`` (null: empty) and ``lang``
     (null is a language of its own). A text without characters has perplexity null and fails.
+    Tasks hold the values of ``most`` n-grams; those of rarer ones are joined, with the same results.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit(docs))
+    values = probabilities(ngram_counts(docs))[ORDER].select("gram", "n", "value")
+    frequent = most_frequent(values, most).select("gram", "value").toArrow().sort_by("gram")
+    held = docs.sparkSession.sparkContext.broadcast(tuple(column.to_numpy() for column in frequent.columns))
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chars"]
 
     def measured(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         data, offsets = text_bytes(batch["text"])
-        counts, bits, sizes = [], [], []
+        counts, bits, sizes, rare = [], [], [], []
         for a, b in slices(offsets):
             own, places = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
             counts.append(statistics(own, places))
             gram, text = grams(own, places)
             distinct, _ = counted_keys(gram)
-            bits.append(np.bincount(text, -model.value.score(distinct)[places_of(gram, distinct)], b - a))
+            value, known = _looked_up(held.value, distinct)
+            place = places_of(gram, distinct)
+            bits.append(np.bincount(text, -value[place], b - a))
             sizes.append(np.bincount(text, minlength=b - a))
+            others = np.flatnonzero(~known[place]) if not known.all() else place[:0]
+            ends = np.searchsorted(text[others], np.arange(b - a + 1)).astype(np.int32)
+            rare.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(gram[others])))
         table = np.column_stack([np.concatenate(counts), np.concatenate(sizes)])
-        columns = [batch["doc_id"], batch["lang"], *(pa.array(np.ascontiguousarray(c)) for c in table.T), pa.array(np.concatenate(bits))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *numbers, "bits"])
-
-    schema = "doc_id long, lang string, " + ", ".join(f"{c} long" for c in numbers) + ", bits double"
-    rows = stored(map_arrow(docs.select("doc_id", "text", "lang"), measured, schema), "rule-statistics")
+        columns = [batch["doc_id"], batch["lang"], *(pa.array(np.ascontiguousarray(c)) for c in table.T), pa.array(np.concatenate(bits)), pa.concat_arrays(rare)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *numbers, "bits", "rare"])
+
+    schema = "doc_id long, lang string, " + ", ".join(f"{c} long" for c in numbers) + ", bits double, rare array<long>"
+    rows = map_arrow(docs.select("doc_id", "text", "lang"), measured, schema).withColumn("row", F.monotonically_increasing_id())
+    rows = stored(rows, "rule-statistics")
+    joined = rows.select("row", F.explode("rare").alias("gram")).join(values, "gram")
+    joined = stored(joined.groupBy("row").agg(F.sum("value").alias("joined")), "rare-ngrams")
+    rows = rows.drop("rare").join(joined, "row", "left").withColumn("bits", F.col("bits") - F.coalesce("joined", F.lit(0.0)))
     rows = rows.withColumn("level", F.when(F.col("n_chars") > 0, F.col("bits") / F.col("n_chars")))
     bands = rows.groupBy("lang").agg(F.percentile_approx("level", [0.25, 0.5, 0.75], 10_000).alias("q"))
     # One row per language.

@@ -89,6 +89,16 @@ def test_rare_ngrams_fall_back_when_the_model_is_full(spark):
         assert (2.0 ** model.score(context << pr.BITS | np.arange(1 << pr.BITS))).sum() <= 1.3
 
 
+def test_rare_ngrams_count_in_full_beyond_what_tasks_hold(spark):
+    """Documents are judged alike whether tasks hold all n-grams, a few or none; ids may repeat."""
+    rows = made_up_documents()
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, lang string, n_words long")
+    whole, few, none = (sorted(pr.quality_rules(docs, *most).collect(), key=lambda r: r.doc_id) for most in ((), (50,), (0,)))
+    for other in (few, none):
+        assert [(*r[:7], r.kept) for r in other] == [(*r[:7], r.kept) for r in whole]
+        assert [r.perplexity or 0 for r in other] == pytest.approx([r.perplexity or 0 for r in whole], rel=1e-6)
+
+
 def test_garbled_text_scores_worse(spark):
     """Made-up prose, and the same with the letters of every word or the order of the words changed."""
     rng = random.Random(2)
